@@ -25,3 +25,14 @@ def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
 
 def table_schema(spark: SparkSession, tables_dir: str, name: str):
     return read_table(spark, tables_dir, name).schema
+
+
+def stream_path(tables_dir: str, name: str) -> str:
+    """A path pattern matching exactly one table, for a file stream source.
+
+    A file stream reads a folder, or every file a glob pattern matches; a
+    table stored as a single file is named through a one-character class on
+    its last letter, which matches only itself.
+    """
+    path = table_path(tables_dir, name)
+    return f"{path[:-1]}[{path[-1]}]"
