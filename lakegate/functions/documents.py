@@ -167,3 +167,20 @@ def list_lookup_error(doc: Column, key: str, section: str | None = None) -> Colu
 def require(value: Column, error: Column, message: str) -> Column:
     """``value``, or a query failure where ``error`` is true."""
     return F.when(error, F.raise_error(F.lit(message))).otherwise(value)
+
+
+def member_by_name(doc: Column, dotted_name: Column) -> Column:
+    """The VARIANT below ``doc`` at a dotted name held in a column, so each
+    row can name its own section; SQL NULL if a step is missing or reaches
+    something that is not an object."""
+    parts = F.split(dotted_name, r"\.", -1)
+
+    def step(acc: Column, name: Column) -> Column:
+        return F.try_element_at(F.try_variant_get(acc, "$", "map<string,variant>"), name)
+
+    return F.aggregate(parts, doc, step)
+
+
+def section_error_by_name(doc: Column, section: Column) -> Column:
+    """:func:`section_error` for a section name held in a column."""
+    return doc.isNull() | F.coalesce(value_kind(member_by_name(doc, section)) != "object", F.lit(True))

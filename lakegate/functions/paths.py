@@ -20,13 +20,21 @@ def normalize_folder(folder: Column, default_fs: str = DEFAULT_FS) -> Column:
     """Normalize a folder the way a listing call resolves it.
 
     A folder starting with ``/`` gets the default filesystem in front; runs
-    of ``/`` after the host become one; a trailing ``/`` is dropped.  Case,
-    surrounding spaces and glob characters are kept as they are.
+    of ``/`` after the scheme's ``://`` become one; a trailing ``/`` is
+    dropped.  Case, surrounding spaces and glob characters are kept.
+
+    Written as a chain of replacements that each use the previous result
+    once, so the expression stays small when the optimizer inlines it.
     """
-    full = F.when(folder.startswith("/"), F.concat(F.lit(default_fs), folder)).otherwise(folder)
-    head = F.when(F.locate("://", full) > 0, F.regexp_extract(full, r"^(.*?://[^/]*)", 1)).otherwise(F.lit(""))
-    tail = F.regexp_replace(F.substring(full, F.length(head) + 1, 1 << 30), "/{2,}", "/")
-    return F.concat(head, F.regexp_replace(tail, "/$", ""))
+    rooted = F.regexp_replace(folder, "^/", default_fs.replace("$", "\\$") + "/")
+    marked = F.regexp_replace(rooted, "^(.*?):/{2}", "$1:" + _SCHEME_MARK)
+    single = F.regexp_replace(marked, "/{2,}", "/")
+    trimmed = F.regexp_replace(single, "/$", "")
+    return F.regexp_replace(trimmed, _SCHEME_MARK, "//")
+
+
+# Stands in for the ``//`` after a scheme while runs of ``/`` are collapsed.
+_SCHEME_MARK = "\u0001\u0001"
 
 
 def hour_folder_regex(default_fs: str = DEFAULT_FS) -> str:

@@ -66,3 +66,14 @@ def local_path(path: str) -> str:
         while path.startswith("//"):
             path = path[1:]
     return os.path.normpath(path)
+
+
+def materialize(df):
+    """Write ``df`` to the shared checkpoint folder and read it back.
+
+    Used where one intermediate result feeds several branches of a plan:
+    it is computed once, and the lineage (and the plan the optimizer has to
+    work through) starts again from the written rows.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
