@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from lakegate.functions import documents as D
 from lakegate.operators import documents as docs_ops
 from lakegate.session import run_dir
-from lakegate.sources.tables import read_table
+from lakegate.sources.tables import read_table, stream_path
+from lakegate.streaming import documents as docs_stream
 from lakegate.sources.writers import append_new_rows
 
 
@@ -154,3 +155,19 @@ def param_value_changes(spark: SparkSession, tables_dir: str, key: str = "SET_TI
     """When a parameter's value changed between consecutive accepted versions
     of each document path."""
     return docs_ops.value_changes(_docs(spark, tables_dir), key, section)
+
+
+def param_docs_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The current accepted version of every path, kept up to date while
+    documents stream in out of order; rejected documents are quarantined."""
+    out_dir = out_dir or run_dir(spark, "param_docs_stream_latest")
+    schema = read_table(spark, tables_dir, "param_docs").schema
+    docs_stream.run_latest_documents(
+        spark,
+        stream_path(tables_dir, "param_docs"),
+        schema,
+        f"{out_dir}/latest",
+        f"{out_dir}/quarantine",
+        f"{out_dir}/checkpoint",
+    )
+    return docs_stream.read_latest(spark, f"{out_dir}/latest")

@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
 from lakegate.operators import listing as L
-from lakegate.sources.tables import read_table
+from lakegate.session import run_dir
+from lakegate.sources.tables import read_table, stream_path
+from lakegate.streaming import listing as listing_stream
 
 #: First and last landing hour of the month the gap report covers (UTC).
 GAP_FIRST_HOUR = _dt.datetime(2026, 3, 1, 0, 0)
@@ -202,3 +204,14 @@ def approx_feed_file_counts(spark: SparkSession, tables_dir: str, rsd: float = 0
     names = L.hour_folder_names(_entries(spark, tables_dir)).where(F.col("kind") == "data")
     path = F.concat_ws("/", "folder", "name")
     return names.groupBy("feed", "dt").agg(F.approx_count_distinct(path, rsd).cast("double").alias("approx_files"))
+
+
+def listing_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Per hour folder entry counts kept current while listing rows stream
+    in, repeated and out of order; resumable from its checkpoint."""
+    out_dir = out_dir or run_dir(spark, "listing_stream_counts")
+    schema = _entries(spark, tables_dir).schema
+    listing_stream.run_listing_counts(
+        spark, stream_path(tables_dir, "landing_entries"), schema, f"{out_dir}/counts", f"{out_dir}/checkpoint"
+    )
+    return spark.read.parquet(f"{out_dir}/counts").select("folder", "n_entries")
