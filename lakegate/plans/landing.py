@@ -125,3 +125,49 @@ def landing_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The restartable load: run it, then start it again from its
     checkpoint; the second run finds every input committed and adds nothing."""
     return _stream_load(spark, tables_dir, "landing_load_restart", runs=2)
+
+
+# Lines split into trimmed fields with their skip flag, in DuckDB SQL over
+# ``landing_lines``; shared by the reference queries below.
+_CLASSIFIED_LINES_SQL = r"""
+WITH t AS (
+    SELECT file_path, line_no, line, regexp_replace(line, '\r$', '') AS text FROM landing_lines
+),
+f AS (
+    SELECT *, string_split(text, ';') AS fields FROM t
+),
+g AS (
+    SELECT file_path, line_no, line, len(fields) AS n,
+           regexp_matches(text, '^\s*$')
+             OR regexp_replace(regexp_replace(fields[1], '^\x{FEFF}', ''), '^\s+|\s+$', '', 'g') = 'record_key'
+             AS skipped,
+           regexp_replace(fields[1], '^\s+|\s+$', '', 'g') AS k,
+           regexp_replace(coalesce(fields[3], ''), '^\s+|\s+$', '', 'g') AS q,
+           regexp_replace(coalesce(fields[4], ''), '^\s+|\s+$', '', 'g') AS a,
+           regexp_replace(coalesce(fields[5], ''), '^\s+|\s+$', '', 'g') AS e
+    FROM f
+),
+c AS (
+    SELECT *,
+           CASE WHEN n <> 5 THEN 'field_count'
+                WHEN k = '' THEN 'record_key'
+                WHEN NOT regexp_matches(q, '^[+-]?[0-9]+$') OR try_cast(q AS INTEGER) IS NULL THEN 'qty'
+                WHEN NOT regexp_matches(a, '^[+-]?[0-9]+(\.[0-9]+)?$') THEN 'amount'
+                WHEN NOT regexp_matches(e, '^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$')
+                     OR starts_with(e, '0000')
+                     OR try_strptime(e, '%Y-%m-%dT%H:%M:%S') IS NULL THEN 'event_time'
+           END AS reason
+    FROM g
+)
+"""
+
+#: Bad lines with the first rule they break, in DuckDB SQL over ``landing_lines``.
+BAD_LINES_SQL = _CLASSIFIED_LINES_SQL + r"""
+SELECT file_path, line_no, reason, line FROM c WHERE NOT skipped AND reason IS NOT NULL
+"""
+
+#: Repeated record lines, in DuckDB SQL over ``landing_lines``.
+DUPLICATE_LINES_SQL = _CLASSIFIED_LINES_SQL + r"""
+SELECT line, count(*) AS n_copies, count(DISTINCT file_path) AS n_files
+FROM c WHERE NOT skipped GROUP BY line HAVING count(*) >= 2
+"""

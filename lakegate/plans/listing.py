@@ -215,3 +215,83 @@ def listing_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | N
         spark, stream_path(tables_dir, "landing_entries"), schema, f"{out_dir}/counts", f"{out_dir}/checkpoint"
     )
     return spark.read.parquet(f"{out_dir}/counts").select("folder", "n_entries")
+
+
+#: Latest state of every listed path, in DuckDB SQL over ``landing_entries``.
+LATEST_STATE_SQL = r"""
+SELECT path, size_bytes, modified_at, is_dir, listed_at, n_rows
+FROM (
+    SELECT *,
+           count(*) OVER (PARTITION BY path) AS n_rows,
+           row_number() OVER (PARTITION BY path
+                              ORDER BY listed_at DESC, size_bytes DESC NULLS LAST,
+                                       modified_at DESC, is_dir DESC) AS rn
+    FROM landing_entries
+) AS ranked
+WHERE rn = 1
+"""
+
+#: In-progress copies left stale, in DuckDB SQL over ``landing_entries``.
+STALE_COPYING_SQL = r"""
+WITH latest AS (
+    SELECT * FROM (
+        SELECT *, row_number() OVER (PARTITION BY path
+                                     ORDER BY listed_at DESC, size_bytes DESC NULLS LAST,
+                                              modified_at DESC, is_dir DESC) AS rn
+        FROM landing_entries) AS r
+    WHERE rn = 1
+)
+SELECT path, size_bytes, modified_at, listed_at
+FROM latest
+WHERE ends_with(regexp_extract(path, '[^/]*$'), '._COPYING_')
+  AND listed_at - modified_at > INTERVAL 1 HOUR
+"""
+
+#: Direct entries of every hour folder by kind, in DuckDB SQL over ``landing_entries``.
+FOLDER_ENTRY_KINDS_SQL = r"""
+WITH ranked AS (
+    SELECT path, size_bytes,
+           bool_or(is_dir) OVER (PARTITION BY path) AS ever_dir,
+           row_number() OVER (PARTITION BY path
+                              ORDER BY listed_at DESC, size_bytes DESC NULLS LAST,
+                                       modified_at DESC, is_dir DESC) AS rn
+    FROM landing_entries
+),
+below AS (
+    SELECT regexp_extract(path, '^(hdfs://nn-1\.lake\.invalid:8020/data/landing/[^/]+/dt=[0-9]{4}-[0-9]{2}-[0-9]{2}/hh=[0-9]{2})/', 1) AS folder,
+           path, size_bytes, ever_dir
+    FROM ranked WHERE rn = 1
+),
+named AS (
+    SELECT folder, substr(path, length(folder) + 2) AS rest, size_bytes, ever_dir
+    FROM below WHERE folder <> ''
+),
+names AS (
+    SELECT folder, split_part(rest, '/', 1) AS name,
+           bool_or(strpos(rest, '/') > 0) AS has_children,
+           bool_or(strpos(rest, '/') = 0 AND ever_dir) AS listed_dir,
+           bool_or(strpos(rest, '/') = 0 AND size_bytes = 0) AS zero_size
+    FROM named GROUP BY 1, 2
+),
+kinds AS (
+    SELECT folder,
+           CASE WHEN has_children OR coalesce(listed_dir, false) THEN 'dir'
+                WHEN name = '_SUCCESS' THEN 'marker'
+                WHEN starts_with(name, '.') AND ends_with(name, '.crc') THEN 'crc'
+                WHEN starts_with(name, '.') THEN 'hidden'
+                WHEN ends_with(name, '._COPYING_') THEN 'copying'
+                WHEN coalesce(zero_size, false) THEN 'zero'
+                ELSE 'data' END AS kind
+    FROM names
+)
+SELECT folder,
+       count(*) AS n_entries,
+       count(*) FILTER (WHERE kind = 'data') AS n_data,
+       count(*) FILTER (WHERE kind = 'zero') AS n_zero,
+       count(*) FILTER (WHERE kind = 'marker') AS n_marker,
+       count(*) FILTER (WHERE kind = 'hidden') AS n_hidden,
+       count(*) FILTER (WHERE kind = 'crc') AS n_crc,
+       count(*) FILTER (WHERE kind = 'copying') AS n_copying,
+       count(*) FILTER (WHERE kind = 'dir') AS n_dir
+FROM kinds GROUP BY folder
+"""
