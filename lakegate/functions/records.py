@@ -28,10 +28,14 @@ _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
 _PATH_HOUR = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hh=([0-9]{2})/"
 
 
+#: Characters trimmed from fields: space, tab, line feed, carriage return,
+#: form feed and vertical tab.
+WHITE_SPACE = " \t\n\r\f\u000b"
+
+
 def strip_ws(text: Column) -> Column:
-    """Trim white space (space, tab, line feed, carriage return, form feed,
-    vertical tab) from both ends."""
-    return F.regexp_replace(text, r"^\s+|\s+$", "")
+    """Trim white space from both ends."""
+    return F.btrim(text, F.lit(WHITE_SPACE))
 
 
 def drop_carriage_return(line: Column) -> Column:

@@ -22,53 +22,66 @@ QUARANTINE_COLUMNS = ["file_path", "line_no", "reason", "line"]
 def classify(lines: DataFrame) -> DataFrame:
     """Every line with its ``outcome``, ``reason`` and typed fields.
 
-    Written as a chain of projections: the optimizer keeps a non-trivial
-    expression that later steps use several times (the split line, each
-    trimmed field) in its own step, so it is computed once per line.
+    The line is split once and each field trimmed once; later steps refer
+    to those columns, and every expression has generated code (no lambda
+    functions), so the classification runs as one compiled stage.
     """
-    text = lines.select("file_path", "line_no", "line", R.drop_carriage_return(F.col("line")).alias("_text"))
-    split = text.select("*", F.split("_text", ";", -1).alias("_fields"))
-    fields = split.select(
+    text = R.drop_carriage_return(F.col("line"))
+    raw = lines.select(
         "file_path",
         "line_no",
         "line",
-        F.size("_fields").alias("_n"),
-        ((R.strip_ws(F.col("_text")) == "") | R.is_header(F.try_element_at("_fields", F.lit(1)))).alias("_skipped"),
-        *[R.strip_ws(F.try_element_at("_fields", F.lit(i + 1))).alias(f"_f{i}") for i in range(len(R.FIELDS))],
+        F.split(text, ";", -1).alias("_raw"),
+        (R.strip_ws(text) == "").alias("_blank"),
     )
+    fields = raw.select(
+        "file_path",
+        "line_no",
+        "line",
+        F.size("_raw").alias("_n"),
+        (F.col("_blank") | R.is_header(F.try_element_at("_raw", F.lit(1)))).alias("_skipped"),
+        *[R.strip_ws(F.try_element_at("_raw", F.lit(i + 1))).alias(f"_f{i}") for i in range(len(R.FIELDS))],
+    )
+
+    def field(i: int):
+        return F.col(f"_f{i}")
+
     typed = fields.select(
         "file_path",
         "line_no",
         "line",
         "_n",
         "_skipped",
-        F.col("_f0").alias("record_key"),
-        F.col("_f1").alias("site"),
-        R.parse_qty(F.col("_f2")).alias("qty"),
-        R.parse_amount(F.col("_f3")).alias("amount"),
-        R.parse_event_time(F.col("_f4")).alias("event_time"),
+        field(0).alias("record_key"),
+        field(1).alias("site"),
+        R.parse_qty(field(2)).alias("qty"),
+        R.parse_amount(field(3)).alias("amount"),
+        R.parse_event_time(field(4)).alias("event_time"),
     )
     reason = R.first_failure(F.col("_n"), F.col("record_key"), F.col("qty"), F.col("amount"), F.col("event_time"))
-    checked = typed.select("*", F.when(~F.col("_skipped"), reason).alias("reason"))
     outcome = (
         F.when(F.col("_skipped"), F.lit("skipped"))
-        .when(F.col("reason").isNull(), F.lit("good"))
+        .when(reason.isNull(), F.lit("good"))
         .otherwise(F.lit("bad"))
     )
-    return checked.select(
-        "file_path",
-        "line_no",
-        "line",
+    classified = F.struct(
+        F.col("file_path"),
+        F.col("line_no"),
+        F.col("line"),
         outcome.alias("outcome"),
-        "reason",
-        "record_key",
-        "site",
-        "qty",
-        "amount",
-        "event_time",
+        F.when(~F.col("_skipped"), reason).alias("reason"),
+        F.col("record_key"),
+        F.col("site"),
+        F.col("qty"),
+        F.col("amount"),
+        F.col("event_time"),
         R.path_dt(F.col("file_path")).alias("dt"),
         R.path_hh(F.col("file_path")).alias("hh"),
     )
+    # The row leaves through a one-row generator: a later filter on the
+    # outcome cannot be pushed below it, so the optimizer does not copy the
+    # whole classification into a scan-side predicate and run it twice.
+    return typed.select(F.inline(F.array(classified)))
 
 
 def good_rows(classified: DataFrame) -> DataFrame:

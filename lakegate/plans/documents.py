@@ -13,13 +13,13 @@ from pyspark.sql import functions as F
 from lakegate.functions import documents as D
 from lakegate.operators import documents as docs_ops
 from lakegate.session import run_dir
-from lakegate.sources.tables import read_table, stream_path
+from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import documents as docs_stream
 from lakegate.sources.writers import append_new_rows
 
 
 def _docs(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "param_docs").select("doc_id", "path", "written_at", "body")
+    return spread(read_table(spark, tables_dir, "param_docs").select("doc_id", "path", "written_at", "body"))
 
 
 def _scalar_lookup(spark, tables_dir, key, section, default=D.MISS) -> DataFrame:

@@ -11,7 +11,7 @@ from lakegate.operators import listing as L
 from lakegate.operators import loads
 from lakegate.operators import records as ops
 from lakegate.session import run_dir
-from lakegate.sources.tables import read_table, stream_path
+from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import landing as landing_stream
 
 #: Landing day whose hours the reload job replaces.
@@ -19,7 +19,7 @@ RELOAD_DAY = _dt.date(2026, 3, 14)
 
 
 def _lines(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "landing_lines").select("file_path", "line_no", "line")
+    return spread(read_table(spark, tables_dir, "landing_lines").select("file_path", "line_no", "line"))
 
 
 def _classified(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -36,3 +36,17 @@ def stream_path(tables_dir: str, name: str) -> str:
     """
     path = table_path(tables_dir, name)
     return f"{path[:-1]}[{path[-1]}]"
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a narrow scan over every core before CPU-heavy row work.
+
+    A table stored in few large row groups scans as few tasks; parsing its
+    rows would then run on few cores.  When the scan has fewer partitions
+    than the session's parallelism, rows are dealt round-robin to that many
+    partitions.  Wide inputs (the normal case at scale) are left alone.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism)
+    return df
