@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import documents as D
 from lakegate.operators.ordering import hour_bucket, max_before
+from lakegate.session import materialize
 
 #: The section every ingestion document must hold.
 INGEST = "ingest"
@@ -86,10 +87,14 @@ def leaf_paths(docs: DataFrame, max_depth: int = 64) -> DataFrame:
     """Flatten documents into their leaf key paths and value kinds.
 
     A leaf is any value that is not a non-empty object; lists are leaves.
-    Objects are opened one level per step; the loop stops at the first level
-    with no object left to open (one small job per level).
+    Objects are opened one level per step; each level's objects still to
+    open are checkpointed, so a level starts from the written rows instead
+    of parsing the documents again, and the loop stops at the first level
+    with no object left to open.
     """
-    frontier = docs.select("doc_id", F.lit(None).cast("string").alias("key_path"), F.col("doc").alias("value"))
+    frontier = materialize(
+        docs.select("doc_id", F.lit(None).cast("string").alias("key_path"), F.col("doc").alias("value"))
+    )
     leaves = []
     for _ in range(max_depth):
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
@@ -103,7 +108,7 @@ def leaf_paths(docs: DataFrame, max_depth: int = 64) -> DataFrame:
         kind = D.value_kind(F.col("value"))
         is_inner = (kind == "object") & (F.schema_of_variant("value") != "OBJECT<>")
         leaves.append(opened.where(~is_inner).select("doc_id", "key_path", kind.alias("kind")))
-        frontier = opened.where(is_inner)
+        frontier = materialize(opened.where(is_inner))
         if frontier.isEmpty():
             break
     out = leaves[0]

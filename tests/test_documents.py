@@ -157,3 +157,35 @@ def test_value_changes_match_plain_python(spark, sf001):
                 want.add((cur[1], prev[2], cur[2]))
     got = {(r.doc_id, r.prev_value, r.value) for r in plans.param_value_changes(spark, sf001).collect()}
     assert got == want
+
+
+def _leaves(value, prefix, out):
+    for name, child in value.items():
+        path = f"{prefix}.{name}" if prefix else name
+        if isinstance(child, dict) and child:
+            _leaves(child, path, out)
+        elif isinstance(child, dict):
+            out.add((path, "object"))
+        elif isinstance(child, list):
+            out.add((path, "list"))
+        elif isinstance(child, bool):
+            out.add((path, "boolean"))
+        elif isinstance(child, str):
+            out.add((path, "string"))
+        elif child is None:
+            out.add((path, "null"))
+        else:
+            out.add((path, "number"))
+
+
+def test_key_catalog_matches_plain_python(spark, sf001):
+    want = set()
+    for doc_id, body in _bodies(sf001):
+        doc = brute.parse_strict(body)
+        if doc is None or not isinstance(doc.get("ingest"), dict):
+            continue
+        leaves = set()
+        _leaves(doc, "", leaves)
+        want |= {(doc_id, p, k) for p, k in leaves}
+    got = {tuple(r) for r in plans.param_key_catalog(spark, sf001).collect()}
+    assert got == want
