@@ -128,7 +128,7 @@ def landing_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Lines split into trimmed fields with their skip flag, in DuckDB SQL over
-# ``landing_lines``; shared by the reference queries below.
+# ``landing_lines``; shared by the SQL versions of the jobs below.
 _CLASSIFIED_LINES_SQL = r"""
 WITH t AS (
     SELECT file_path, line_no, line, regexp_replace(line, '\r$', '') AS text FROM landing_lines

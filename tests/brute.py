@@ -1,4 +1,4 @@
-"""Plain-Python versions of the jobs' rules, used as references in tests."""
+"""Plain-Python versions of the jobs' rules, giving expected results in tests."""
 
 from __future__ import annotations
 
