@@ -189,3 +189,18 @@ def test_key_catalog_matches_plain_python(spark, sf001):
         want |= {(doc_id, p, k) for p, k in leaves}
     got = {tuple(r) for r in plans.param_key_catalog(spark, sf001).collect()}
     assert got == want
+
+
+def _physical_plan(df):
+    return df._jdf.queryExecution().executedPlan().toString()
+
+
+def test_lookups_stay_in_the_jvm_without_shuffle(spark, sf001):
+    for df in (
+        plans.extract_param(spark, sf001),
+        plans.extract_param_list(spark, sf001),
+        plans.param_doc_sheet(spark, sf001),
+    ):
+        plan = _physical_plan(df)
+        assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
+        assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
