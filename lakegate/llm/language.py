@@ -31,6 +31,10 @@ ROUNDS = 2
 _LONGEST_PIECE = 16
 _REMEMBERED = 400_000
 _ADDED = 0.1
+#: Words of up to so many bytes are scored together; longer ones need rescaling.
+_TOGETHER = 32
+#: Texts whose new words are scored together.
+_TEXTS = 128
 _letters = regex.compile(r"\p{L}+").findall
 
 
@@ -128,6 +132,12 @@ def fit(documents: DataFrame, rank_path: str) -> Models:
     return Models(languages, table)
 
 
+@lru_cache(maxsize=None)
+def _spans(length: int) -> list[tuple[int, int]]:
+    """Where pieces can lie in a word of ``length`` bytes, by their end."""
+    return [(s, e) for e in range(1, length + 1) for s in range(max(0, e - _LONGEST_PIECE), e)]
+
+
 class _Words(dict):
     """Rows of a table of word scores, filled as words come up."""
 
@@ -135,25 +145,50 @@ class _Words(dict):
         super().__init__()
         self.models = models
         self.scores = np.zeros((_REMEMBERED, len(models.languages) + 1))
-
-    def __missing__(self, token: str) -> int:
-        scores = self.scores[len(self)]
-        scores[:] = 0
-        for word in _letters(token.lower()):
-            scores[0] += len(word)
-            scores[1:] += word_log_likelihoods(b" " + word.encode(), self.models)
-        self[token] = len(self)
-        return self[token]
-
-    def text_scores(self, text: str) -> np.ndarray:
-        """Letters of a text and its log-likelihood in each language."""
-        tokens, total = text.split(), np.zeros(self.scores.shape[1])
-        for start in range(0, len(tokens), 50_000):
-            part = tokens[start:start + 50_000]
-            if len(self) + len(part) > _REMEMBERED:
-                self.clear()
-            total += self.scores[np.fromiter(map(self.__getitem__, part), "i4", len(part))].sum(0)
-        return total
+        self.pieces = {piece: k for k, piece in enumerate(models.pieces)}
+        self.chances = np.array([*models.pieces.values(), (0.0,) * len(models.languages)])
+
+    def _log_likelihoods(self, words: list[bytes]) -> np.ndarray:
+        """As :func:`word_log_likelihoods` for words of one length at once."""
+        length, find = len(words[0]), self.pieces.get
+        if length > _TOGETHER:
+            return np.array([word_log_likelihoods(word, self.models) for word in words])
+        spans = _spans(length)
+        found = np.array([[find(word[s:e], -1) for s, e in spans] for word in words])
+        sums = np.zeros((length + 1, len(words), self.chances.shape[1]))
+        sums[0] = 1
+        for k, (s, e) in enumerate(spans):
+            sums[e] += sums[s] * self.chances[found[:, k]]
+        return np.log(sums[length])
+
+    def add(self, tokens: set[str]) -> None:
+        """Score the tokens that are new."""
+        if len(self) + len(tokens) > _REMEMBERED:
+            self.clear()
+        by_length: dict[int, list[tuple[int, bytes]]] = {}
+        for token in tokens.difference(self):
+            self[token] = row = len(self)
+            self.scores[row] = 0
+            for word in _letters(token.lower()):
+                self.scores[row, 0] += len(word)
+                by_length.setdefault(len(word.encode()) + 1, []).append((row, b" " + word.encode()))
+        if self.models.languages:
+            for group in by_length.values():
+                np.add.at(self.scores[:, 1:], [row for row, _ in group], self._log_likelihoods([word for _, word in group]))
+
+    def text_scores(self, texts: list[str]) -> list[np.ndarray]:
+        """Letters of each text and its log-likelihood in each language."""
+        split = [text.split() for text in texts]
+        totals = [np.zeros(self.scores.shape[1]) for _ in texts]
+        if sum(map(len, split)) <= _REMEMBERED:
+            parts = [[(k, tokens) for k, tokens in enumerate(split)]]
+        else:
+            parts = [[(k, tokens[i:i + _REMEMBERED])] for k, tokens in enumerate(split) for i in range(0, len(tokens), _REMEMBERED)]
+        for part in parts:
+            self.add(set().union(*(tokens for _, tokens in part)))
+            for k, tokens in part:
+                totals[k] += self.scores[np.fromiter(map(self.__getitem__, tokens), "i4", len(tokens))].sum(0)
+        return totals
 
 
 @lru_cache(maxsize=1)
@@ -173,8 +208,8 @@ def identify(documents: DataFrame, models: Models, text: str = "text") -> DataFr
 
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
-        for value in texts:
-            letters, *logs = _words(known).text_scores(value.as_py() or "")
+        values = [text or "" for text in texts.to_pylist()]
+        for letters, *logs in (row for i in range(0, len(values), _TEXTS) for row in _words(known).text_scores(values[i:i + _TEXTS])):
             best = int(np.argmax(logs)) if letters and logs else -1
             names.append(known.value.languages[best] if best >= 0 else UNKNOWN)
             scores.append(1 / float(np.exp(np.array(logs) - logs[best]).sum()) if best >= 0 else 0.0)
