@@ -28,7 +28,7 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 
 _NONE = 1 << 62
 #: Encoded pieces that a worker remembers before it starts afresh.
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
