@@ -32,7 +32,7 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 #: Items that one pass over the documents looks for; more items take more passes.
 ITEMS_PER_PASS = 20_000
 _SLICE = 1 << 14
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _PUNCTUATION = ".,;:!?\"'()[]{}*|-_"
 LEAK_TYPE = "array<struct<item_id:bigint,similarity:double,start:bigint>>"
 

@@ -4,13 +4,14 @@ Two documents link when the Jaccard similarity of their shingle sets reaches a
 threshold.  The join is exact and compares few pairs:
 
 * Texts with equal sets become one entry, so copies cost nothing further.
-* Shingles are ranked from rare to frequent.  Of a set of n, only the rarest
-  few can decide: two linked sets share one of them (the prefix filter).
-* Sizes, the places of the first shared shingle, and the sets' counts by hash
-  class bound what two sets can share (length, positional, suffix filter).
+* Shingles are ranked from rare to frequent, by how often their rarest word
+  occurs in all documents.  Of a set of n, only the rarest few can decide: two
+  linked sets share one of them (the prefix filter).
+* Sizes, the places of the first shared shingle, and a sketch of the whole sets
+  bound what two sets can share (length, positional, suffix filter).
 * Of the entries that share a shingle, each is first compared with one, that
-  with the fewest rarer shingles.  Only entries that are not yet in one group
-  with the others are then compared with them.
+  with the fewest rarer shingles, and so on among those that stay apart.  Only
+  what no such comparison joins any more is compared in full.
 """
 
 from __future__ import annotations
@@ -21,6 +22,7 @@ from functools import partial
 import numpy as np
 import pyarrow as pa
 import xxhash
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,13 +30,14 @@ from lakegate.llm.components import connected_components
 from lakegate.llm.storing import store
 from lakegate.sources.tables import read_table
 
-#: Cells that count how often shingles occur; a shingle's hash picks its cell.
-_CELLS = 1 << 16
-#: Hash classes by which the suffix filter compares two sets.
-_CLASSES = 32
+#: Cells that count how often words occur; a word's hash picks its cell.
+_CELLS = 1 << 18
+#: 64-bit words of a set's sketch.  Each shingle flips one of the sketch's bits,
+#: so two sets differ by at least as many shingles as their sketches by bits.
+_SKETCH = 4
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
-_REMEMBERED = 600_000
+_REMEMBERED = 200_000
 
 
 class _WordHashes(dict):
@@ -50,39 +53,44 @@ class _WordHashes(dict):
 _hashes = _WordHashes()
 
 
-def shingle_set(text: bytes, size: int) -> np.ndarray:
-    """Sorted 64-bit hashes of a text's distinct shingles of ``size`` words.
-
-    Words are split at ASCII white space and A-Z are lower-cased.  A text of
-    fewer words has one shingle, all of them; one without words has none.
-    """
+def _words(text: bytes) -> np.ndarray:
+    """Hashes of a text's words, split at ASCII white space, with A-Z lower-cased."""
     tokens = text.lower().split()
-    if len(tokens) < size:
-        return np.array([xxhash.xxh64_intdigest(b" ".join(tokens), seed=1)] if tokens else [], "u8")
-    words = np.fromiter(map(_hashes.__getitem__, tokens), "u8", len(tokens))
-    mixed = np.zeros(len(tokens) - size + 1, "u8")
-    for k in range(size):
+    return np.fromiter(map(_hashes.__getitem__, tokens), "u8", len(tokens))
+
+
+def _shingles(words: np.ndarray, size: int) -> np.ndarray:
+    """A 64-bit hash of every run of ``size`` words, in order.  Fewer words make
+    one shingle, all of them; none make none."""
+    size = min(size, len(words)) or 1
+    mixed = np.full(len(words) - size + 1, size, "u8")
+    for k in range(size if len(words) else 0):
         mixed = (mixed + words[k:len(mixed) + k]) * np.uint64(0x9E3779B97F4A7C15)
         mixed ^= mixed >> np.uint64(31)
-    return np.unique(mixed)
+    return mixed
 
 
-def _sets(batch: pa.RecordBatch, size: int) -> list[np.ndarray]:
-    return [shingle_set(text or b"", size) for text in batch["text"].cast(pa.binary()).to_pylist()]
+def _texts(batch: pa.RecordBatch) -> list[bytes]:
+    return [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
 
 
 def _signatures(sets: list[np.ndarray]) -> pa.Array:
     return pa.array([xxhash.xxh3_128_digest(s.tobytes()) if len(s) else None for s in sets], pa.binary())
 
 
+def _cells_of(words: np.ndarray) -> np.ndarray:
+    return (words % np.uint64(_CELLS)).astype("i8")
+
+
 def _describe(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Size and signature of every set; last, one row with the cells' counts."""
     counts = np.zeros(_CELLS, "i8")
     names = ["doc_id", "n", "signature", "counts"]
     for batch in batches:
-        sets = _sets(batch, size)
-        if sets:
-            counts += np.bincount((np.concatenate(sets) % np.uint64(_CELLS)).astype("i8"), minlength=_CELLS)
+        words = [_words(text) for text in _texts(batch)]
+        sets = [np.unique(_shingles(w, size)) for w in words]
+        if words:
+            counts += np.bincount(_cells_of(np.concatenate(words)), minlength=_CELLS)
         yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(map(len, sets), pa.int64()), _signatures(sets),
                                           pa.nulls(len(sets), pa.list_(pa.int64()))], names=names)
     yield pa.RecordBatch.from_arrays([pa.nulls(1, pa.int64()), pa.nulls(1, pa.int64()), pa.nulls(1, pa.binary()),
@@ -95,24 +103,29 @@ def prefix_length(n: int, percent: int) -> int:
 
 
 def _rare_first(size: int, percent: int, cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The rarest shingles of every set, rare ones first, and its class counts."""
+    """The rarest shingles of every set, rare ones first, and its sketch."""
     for batch in batches:
-        sets = _sets(batch, size)
-        prefixes, classes = [], []
-        for s in sets:
-            order = np.lexsort((s, cells.value[(s % np.uint64(_CELLS)).astype("i8")]))
+        sets, prefixes, sketches = [], [], []
+        for text in _texts(batch):
+            words = _words(text)
+            s, first = np.unique(_shingles(words, size), return_index=True)
+            often = cells.value[_cells_of(words)]
+            rarest = sliding_window_view(often, min(size, len(often))).min(axis=1) if len(often) else often
+            order = np.lexsort((s, rarest[first]))
+            sets.append(s)
             prefixes.append(s[order[:prefix_length(len(s), percent)]].view("i8") if len(s) else [])
-            classes.append(np.bincount((s >> np.uint64(59)).astype("i8"), minlength=_CLASSES))
+            flips = np.bincount((s >> np.uint64(56)).astype("i8"), minlength=64 * _SKETCH) & 1
+            sketches.append(np.packbits(flips.astype("u1")).view("i8"))
         yield pa.RecordBatch.from_arrays(
             [batch["doc_id"], _signatures(sets), pa.array(map(len, sets), pa.int32()), pa.array(prefixes, pa.list_(pa.int64())),
-             pa.array(classes, pa.list_(pa.int32()))], names=["doc_id", "signature", "n", "prefix", "classes"])
+             pa.array(sketches, pa.list_(pa.int64()))], names=["doc_id", "signature", "n", "prefix", "sketch"])
 
 
 def _full_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for start in range(0, len(batch), 500):
             part = batch.slice(start, 500)
-            sets = [s.view("i8") for s in _sets(part, size)]
+            sets = [np.unique(_shingles(_words(text), size)).view("i8") for text in _texts(part)]
             yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
@@ -121,26 +134,48 @@ def _least_shared(a: Column, b: Column, percent: int) -> Column:
     return F.ceil(percent * (a + b) / (100 + percent))
 
 
-def _can_link(x: str, y: str, percent: int) -> Column:
+def _can_share(x: str, y: str, percent: int) -> Column:
     """Length and positional filter for two entries that share a shingle."""
     nx, ny, at_x, at_y = F.col(f"{x}.n"), F.col(f"{y}.n"), F.col(f"{x}.at"), F.col(f"{y}.at")
     return (100 * F.least(nx, ny) >= percent * F.greatest(nx, ny)) & (F.least(nx - at_x, ny - at_y) >= _least_shared(nx, ny, percent))
 
 
-def _verify(pairs: DataFrame, entries: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
-    """Those of the pairs (a, b) that link, each compared once."""
-    side = lambda end: entries.select(F.col("node").alias(end), F.col("n").alias(f"n_{end}"), F.col("classes").alias(f"classes_{end}"))
-    apart = F.aggregate(F.zip_with("classes_a", "classes_b", lambda p, q: F.abs(p - q)), F.lit(0), lambda total, d: total + d)
-    shared = _least_shared(F.col("n_a"), F.col("n_b"), percent)
-    pairs = pairs.distinct().join(side("a"), "a").join(side("b"), "b")
-    pairs = store(pairs.where(apart <= F.col("n_a") + F.col("n_b") - 2 * shared).select("a", "b", shared.alias("least")), "pairs")
+def _can_match(x: str, y: str, percent: int) -> Column:
+    """Suffix filter: whether the sketches allow two sets to share enough."""
+    nx, ny = F.col(f"{x}.n"), F.col(f"{y}.n")
+    differ = sum((F.bit_count(F.col(f"{x}.sketch")[k].bitwiseXOR(F.col(f"{y}.sketch")[k])) for k in range(_SKETCH)), F.lit(0))
+    return differ <= nx + ny - 2 * _least_shared(nx, ny, percent)
+
+
+def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
+    """Those of the distinct pairs (a, b) that link, each compared once."""
     nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
     if nodes.count() <= _BROADCAST_IDS:
         nodes = F.broadcast(nodes)
     sets = store(documents.join(nodes, "doc_id", "left_semi").mapInArrow(partial(_full_sets, size), "node long, shingles array<long>"), "sets")
     both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a").join(
         sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-    return both.where(F.size(F.array_intersect("set_a", "set_b")) >= F.col("least")).select("a", "b")
+    shared = F.size(F.array_intersect("set_a", "set_b"))
+    return both.where(shared >= _least_shared(F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+
+
+def _still_apart(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Entries of shingles whose entries are in several groups: those outside the
+    group of the shingle's first entry, and all.  Shingles of two entries are
+    left out, since their only pair has been tried."""
+    grouped = listed.join(groups, "node", "left").select("shingle", "node", "at", F.coalesce("component", "node").alias("part"))
+    several = grouped.groupBy("shingle").agg(F.count("*").alias("entries"), F.min("part").alias("low"), F.max("part").alias("high"))
+    grouped = grouped.join(several.where("entries > 2 and low <> high").select("shingle"), "shingle")
+    grouped = store(grouped.join(sketches, "node"), "grouped")
+    lead = grouped.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part"))["part"].alias("lead"))
+    return grouped.join(lead, "shingle").where("part <> lead").drop("lead"), grouped
+
+
+def _untried(both: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
+    """Distinct pairs of entries x and y of different groups that pass the filters."""
+    pairs = both.where("x.part <> y.part").where(_can_share("x", "y", percent) & _can_match("x", "y", percent))
+    pairs = store(pairs.select(F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b")).distinct(), "pairs")
+    return pairs.join(tried, ["a", "b"], "left_anti")
 
 
 def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
@@ -161,26 +196,36 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     described = described.where("counts is null").drop("counts")
 
     ranked = documents.mapInArrow(partial(_rare_first, size, percent, sc.broadcast(cells)),
-                                  "doc_id long, signature binary, n int, prefix array<long>, classes array<int>")
+                                  "doc_id long, signature binary, n int, prefix array<long>, sketch array<long>")
     entries = store(ranked.where("signature is not null and doc_id is not null").groupBy("signature").agg(
-        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("classes").alias("classes")), "entries")
+        F.min("doc_id").alias("node"), F.first("n").alias("n"), F.first("prefix").alias("prefix"), F.first("sketch").alias("sketch")), "entries")
 
     listed = entries.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     repeated = listed.groupBy("shingle").count().where("count > 1").select("shingle")
     listed = store(listed.join(repeated, "shingle"), "listed")
+    sketches = entries.select("node", "n", "sketch")
+    pair = (F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     first = listed.groupBy("shingle").agg(F.min(F.struct("at", "n", "node")).alias("y"))
-    pair = lambda x, y: (F.least(f"{x}.node", f"{y}.node").alias("a"), F.greatest(f"{x}.node", f"{y}.node").alias("b"))
-    near = listed.alias("x").join(first, "shingle").where("x.node <> y.node").where(_can_link("x", "y", percent)).select(*pair("x", "y"))
-    links = store(_verify(near, entries, documents, size, percent), "near")
+    near = listed.alias("x").join(first, "shingle").where("x.node <> y.node").where(_can_share("x", "y", percent)).select(*pair).distinct()
+    near = near.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+    near = store(near.where(_can_match("x", "y", percent)).select("a", "b"), "near")
+    links = store(_verify(near, documents, size, percent), "links")
     groups = store(connected_components(links), "groups")
 
-    grouped = listed.join(groups, "node", "left").select("shingle", "node", "n", "at", F.coalesce("component", "node").alias("part"))
-    grouped = store(grouped, "grouped")
-    lead = grouped.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part")).alias("lead"))
-    apart = grouped.join(lead, "shingle").where("part <> lead.part").drop("lead")
-    rest = apart.alias("x").join(grouped.alias("y"), "shingle").where("x.part <> y.part").where(_can_link("x", "y", percent))
-    rest = rest.select(*pair("x", "y")).join(store(near.distinct(), "tried"), ["a", "b"], "left_anti")
-    more = store(_verify(rest, entries, documents, size, percent), "more")
+    # Entries apart from the first one's group: compare each with one of them, as
+    # long as that joins groups, then with all that the filters leave.
+    tried, joined = near, True
+    while joined:
+        apart, grouped = _still_apart(listed, groups, sketches)
+        second = apart.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part", "sketch")).alias("y"))
+        some = _untried(apart.alias("x").join(second, "shingle"), tried, percent)
+        more = store(_verify(some, documents, size, percent), "more")
+        joined, tried = not more.isEmpty(), tried.union(some)
+        if joined:
+            links = links.union(more)
+            groups = store(connected_components(links), "groups")
+    rest = _untried(apart.alias("x").join(grouped.alias("y"), "shingle"), tried, percent)
+    more = store(_verify(rest, documents, size, percent), "more")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -26,7 +26,7 @@ TRAINING_DOCUMENTS = 20_000
 FEATURES = 1 << 22
 PASSES = 6
 ALPHA, BETA, L1, L2 = 2.0, 1.0, 4.0, 0.0
-_REMEMBERED = 600_000
+_REMEMBERED = 300_000
 _PUNCTUATION = ".,;:!?\"'()[]{}*|-_"
 
 
