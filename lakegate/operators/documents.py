@@ -83,7 +83,7 @@ def section_members(docs: DataFrame, section: str = INGEST) -> DataFrame:
     )
 
 
-def leaf_paths(docs: DataFrame, max_depth: int = 64) -> DataFrame:
+def leaf_paths(docs: DataFrame) -> DataFrame:
     """Flatten documents into their leaf key paths and value kinds.
 
     A leaf is any value that is not a non-empty object; lists are leaves.
@@ -96,7 +96,7 @@ def leaf_paths(docs: DataFrame, max_depth: int = 64) -> DataFrame:
         docs.select("doc_id", F.lit(None).cast("string").alias("key_path"), F.col("doc").alias("value"))
     )
     leaves = []
-    for _ in range(max_depth):
+    while not leaves or not frontier.isEmpty():
         members = F.try_variant_get(F.col("value"), "$", "map<string,variant>")
         opened = frontier.select(
             "doc_id", "key_path", F.explode(members).alias("name", "child")
@@ -109,8 +109,6 @@ def leaf_paths(docs: DataFrame, max_depth: int = 64) -> DataFrame:
         is_inner = (kind == "object") & (F.schema_of_variant("value") != "OBJECT<>")
         leaves.append(opened.where(~is_inner).select("doc_id", "key_path", kind.alias("kind")))
         frontier = materialize(opened.where(is_inner))
-        if frontier.isEmpty():
-            break
     out = leaves[0]
     for more in leaves[1:]:
         out = out.unionByName(more)

@@ -158,7 +158,7 @@ def unwatched_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def valid_hour_folder(folder):
     """True for a well-formed hour folder path of a lower-case feed name."""
-    rx = r"^\Q" + P.DEFAULT_FS + P.LANDING_DIR + r"\E/[a-z0-9_]+/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hh=(0[0-9]|1[0-9]|2[0-3])$"
+    rx = r"^\Q" + P.DEFAULT_FS + P.LANDING_DIR + r"\E/[a-z0-9_]+/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hh=(0[0-9]|1[0-9]|2[0-3])\z"
     real_date = F.try_to_date(F.regexp_extract(folder, rx, 1), "yyyy-MM-dd").isNotNull()
     return folder.rlike(rx) & real_date
 

@@ -25,10 +25,14 @@ from lakegate.functions import paths as P
 def _count_entries(uri: str) -> int:
     import pyarrow.fs as pafs
 
+    scheme, _, rest = uri.partition("://")
+    host, _, folder = rest.partition("/")
     try:
-        fs, path = pafs.FileSystem.from_uri(uri)
+        # Only scheme and host are read as a URI: the folder is plain text.
+        fs, root = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
     except (ValueError, OSError):
         return 0
+    path = f"{root.rstrip('/')}/{folder}"
     info = fs.get_file_info(path)
     if info.type != pafs.FileType.Directory:
         return 0

@@ -40,3 +40,12 @@ def test_lake_prefix_is_translated(spark, scratch_dir):
     got = {r.folder: r.n_entries for r in folder_entry_counts(
         df, prefix_map={"hdfs://lake:8020": "file://" + scratch_dir}, default_fs="hdfs://lake:8020").collect()}
     assert got == {"/plain/": 2, "hdfs://lake:8020//nested": 2}
+
+
+def test_folder_names_are_plain_text(spark, scratch_dir):
+    names = ["a b", "a#b", "a?b", "a%20b", "Größe", "x[1]", "{y}"]
+    for name in names:
+        os.makedirs(os.path.join(scratch_dir, name, "entry"))
+    rows = spark.createDataFrame([(f"hdfs://lake/{name}",) for name in names], "folder string")
+    got = folder_entry_counts(rows, prefix_map={"hdfs://lake": f"file://{scratch_dir}"}).collect()
+    assert [r.n_entries for r in got] == [1] * len(names)

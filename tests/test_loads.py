@@ -69,3 +69,10 @@ def test_stream_load_resumes_after_a_stop(spark, sf001, scratch_dir):
     stream.run_landing_load(spark, source + "/*", schema, target, quarantine, checkpoint)
     assert _rows(loads.read_typed(spark, target)) == _expected(spark, sf001)
     assert spark.read.parquet(quarantine).count() == plans.landing_bad_lines(spark, sf001).count()
+
+
+def test_nothing_loaded_gives_an_empty_typed_table(spark, scratch_dir):
+    lines = spark.createDataFrame([("hdfs://lake/x.csv", 1, "not a record")], "file_path string, line_no int, line string")
+    loads.write_typed_load(lines, f"{scratch_dir}/target", f"{scratch_dir}/bad")
+    table = loads.read_typed(spark, f"{scratch_dir}/target")
+    assert table.columns == list(ops.TYPED_COLUMNS) and table.count() == 0
