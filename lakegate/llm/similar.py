@@ -37,6 +37,8 @@ _CELLS = 1 << 18
 _SKETCH = 4
 #: Ids that are broadcast to pick documents; more are joined by a shuffle.
 _BROADCAST_IDS = 1_000_000
+#: Rarer shingles kept beside each one, to tell whether a pair came up before.
+_BEFORE = 16
 _REMEMBERED = 200_000
 
 
@@ -162,11 +164,13 @@ def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) ->
 def _still_apart(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Entries of shingles whose entries are in several groups: those outside the
     group of the shingle's first entry, and all.  Shingles of two entries are
-    left out, since their only pair has been tried."""
+    left out, since their only pair has been tried.  ``before`` holds the entry's
+    next rarer shingles."""
     grouped = listed.join(groups, "node", "left").select("shingle", "node", "at", F.coalesce("component", "node").alias("part"))
     several = grouped.groupBy("shingle").agg(F.count("*").alias("entries"), F.min("part").alias("low"), F.max("part").alias("high"))
     grouped = grouped.join(several.where("entries > 2 and low <> high").select("shingle"), "shingle")
-    grouped = store(grouped.join(sketches, "node"), "grouped")
+    before = F.slice("prefix", F.greatest(F.col("at") - _BEFORE, F.lit(0)) + 1, F.least("at", F.lit(_BEFORE)))
+    grouped = store(grouped.join(sketches, "node").withColumn("before", before).drop("prefix"), "grouped")
     lead = grouped.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part"))["part"].alias("lead"))
     return grouped.join(lead, "shingle").where("part <> lead").drop("lead"), grouped
 
@@ -203,11 +207,12 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     listed = entries.select("node", "n", F.posexplode("prefix").alias("at", "shingle"))
     repeated = listed.groupBy("shingle").count().where("count > 1").select("shingle")
     listed = store(listed.join(repeated, "shingle"), "listed")
-    sketches = entries.select("node", "n", "sketch")
+    sketches = entries.select("node", "n", "sketch", "prefix")
     pair = (F.least("x.node", "y.node").alias("a"), F.greatest("x.node", "y.node").alias("b"))
     first = listed.groupBy("shingle").agg(F.min(F.struct("at", "n", "node")).alias("y"))
     near = listed.alias("x").join(first, "shingle").where("x.node <> y.node").where(_can_share("x", "y", percent)).select(*pair).distinct()
-    near = near.join(sketches.alias("x"), F.col("a") == F.col("x.node")).join(sketches.alias("y"), F.col("b") == F.col("y.node"))
+    near = near.join(sketches.drop("prefix").alias("x"), F.col("a") == F.col("x.node")).join(
+        sketches.drop("prefix").alias("y"), F.col("b") == F.col("y.node"))
     near = store(near.where(_can_match("x", "y", percent)).select("a", "b"), "near")
     links = store(_verify(near, documents, size, percent), "links")
     groups = store(connected_components(links), "groups")
@@ -224,7 +229,10 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         if joined:
             links = links.union(more)
             groups = store(connected_components(links), "groups")
-    rest = _untried(apart.alias("x").join(grouped.alias("y"), "shingle"), tried, percent)
+    # A pair comes up at the rarest shingle it shares; where both entries have a
+    # common one shortly before, it has come up there.
+    every = apart.alias("x").join(grouped.alias("y"), "shingle").where(~F.arrays_overlap("x.before", "y.before"))
+    rest = _untried(every, tried, percent)
     more = store(_verify(rest, documents, size, percent), "more")
     if not more.isEmpty():
         groups = connected_components(links.union(more))
