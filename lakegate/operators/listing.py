@@ -108,21 +108,21 @@ def directory_entry_counts(entries: DataFrame, folders: DataFrame) -> DataFrame:
     a file, a folder or a prefix of deeper paths; repeated listing rows
     change nothing.  Only folders with at least one entry are returned.
 
-    Every path is opened into (dir, name) pairs for each of its ``/``; a
-    semi join keeps the pairs of wanted folders (adaptive execution
-    broadcasts the folder set when its measured size allows), then two
-    aggregations count distinct names with map-side combining.
+    Every path is opened into (dir, name) pairs for each of its ``/``.  Two
+    aggregations with map-side combining count the distinct names; only then,
+    with one row left per directory, a semi join keeps the wanted folders.  So
+    the directories that all paths share never gather in one task.
     """
     pairs = entries.select(F.explode(P.ancestors(F.col("path"))).alias("a")).select(
         F.col("a.dir").alias("folder"), F.col("a.name").alias("name")
     )
     wanted = folders.select("folder").where(F.col("folder").isNotNull()).distinct()
     return (
-        pairs.join(wanted, "folder", "left_semi")
-        .groupBy("folder", "name")
+        pairs.groupBy("folder", "name")
         .agg(F.lit(1).alias("_one"))
         .groupBy("folder")
         .agg(F.count(F.lit(1)).alias("n_entries"))
+        .join(wanted, "folder", "left_semi")
     )
 
 

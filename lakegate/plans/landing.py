@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.operators import listing as L
 from lakegate.operators import loads
 from lakegate.operators import records as ops
-from lakegate.session import run_dir
+from lakegate.session import materialize, run_dir
 from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import landing as landing_stream
 
@@ -85,9 +85,16 @@ def landing_approx_keys_per_hour(spark: SparkSession, tables_dir: str) -> DataFr
 
 def landing_upsert_merge(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Merge the loaded records into a target keyed by record key; the
-    latest event of each key wins."""
+    latest event of each key wins.
+
+    The files of each day's first half are merged first, then all files: the
+    second merge adds what is new to the existing target.  Pass the ``out_dir``
+    of an earlier run to merge into its target.
+    """
     out_dir = out_dir or run_dir(spark, "landing_upsert_merge")
-    loads.merge_latest_records(_typed(spark, tables_dir), out_dir)
+    typed = materialize(_typed(spark, tables_dir))
+    loads.merge_latest_records(typed.where("hh < 12"), out_dir)
+    loads.merge_latest_records(typed, out_dir)
     return loads.read_merged(spark, out_dir)
 
 
@@ -104,8 +111,7 @@ def landing_partition_reload(spark: SparkSession, tables_dir: str, day: _dt.date
     return loads.read_typed(spark, target)
 
 
-def _stream_load(spark: SparkSession, tables_dir: str, name: str, runs: int) -> DataFrame:
-    out_dir = run_dir(spark, name)
+def _stream_load(spark: SparkSession, tables_dir: str, out_dir: str, runs: int) -> DataFrame:
     source = stream_path(tables_dir, "landing_lines")
     schema = read_table(spark, tables_dir, "landing_lines").schema
     for _ in range(runs):
@@ -115,16 +121,18 @@ def _stream_load(spark: SparkSession, tables_dir: str, name: str, runs: int) ->
     return loads.read_typed(spark, f"{out_dir}/target")
 
 
-def landing_stream_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_stream_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the landed lines as a stream into the partitioned typed table
-    and the quarantine, with a checkpoint to resume from."""
-    return _stream_load(spark, tables_dir, "landing_stream_load", runs=1)
+    and the quarantine.  Called again with the same ``out_dir`` after a stop,
+    it resumes from the checkpoint there."""
+    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_stream_load"), runs=1)
 
 
-def landing_load_restart(spark: SparkSession, tables_dir: str) -> DataFrame:
+def landing_load_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """The restartable load: run it, then start it again from its
-    checkpoint; the second run finds every input committed and adds nothing."""
-    return _stream_load(spark, tables_dir, "landing_load_restart", runs=2)
+    checkpoint; the second run finds every input committed and adds nothing.
+    ``out_dir`` may hold a load that was stopped part-way."""
+    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_load_restart"), runs=2)
 
 
 # Lines split into trimmed fields with their skip flag, in DuckDB SQL over

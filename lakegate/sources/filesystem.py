@@ -8,7 +8,8 @@ Hadoop listing hides them.
 
 Folder strings are literal: glob characters are not expanded.  A prefix
 map translates lake URIs to the filesystem that serves them (for example
-an HDFS URI to a mounted or mirrored copy).
+an HDFS URI to a mounted or mirrored copy); folders outside it then count as
+missing.  A filesystem that can't be reached fails the job.
 """
 
 from __future__ import annotations
@@ -27,11 +28,8 @@ def _count_entries(uri: str) -> int:
 
     scheme, _, rest = uri.partition("://")
     host, _, folder = rest.partition("/")
-    try:
-        # Only scheme and host are read as a URI: the folder is plain text.
-        fs, root = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
-    except (ValueError, OSError):
-        return 0
+    # Only scheme and host are read as a URI: the folder is plain text.
+    fs, root = pafs.FileSystem.from_uri(f"{scheme}://{host}/")
     path = f"{root.rstrip('/')}/{folder}"
     info = fs.get_file_info(path)
     if info.type != pafs.FileType.Directory:
@@ -51,7 +49,7 @@ def _translate(folder: str, prefix_map: Mapping[str, str]) -> str | None:
     for prefix, target in prefix_map.items():
         if folder == prefix or folder.startswith(prefix + "/"):
             return target.rstrip("/") + folder[len(prefix):]
-    if "://" in folder and not folder.startswith(" "):
+    if not prefix_map and "://" in folder and not folder.startswith(" "):
         return folder
     return None
 

@@ -1,5 +1,7 @@
 import os
 
+import pytest
+
 from lakegate.sources.filesystem import folder_entry_counts
 
 
@@ -49,3 +51,9 @@ def test_folder_names_are_plain_text(spark, scratch_dir):
     rows = spark.createDataFrame([(f"hdfs://lake/{name}",) for name in names], "folder string")
     got = folder_entry_counts(rows, prefix_map={"hdfs://lake": f"file://{scratch_dir}"}).collect()
     assert [r.n_entries for r in got] == [1] * len(names)
+
+
+def test_unknown_filesystem_fails_instead_of_counting_nothing(spark):
+    rows = spark.createDataFrame([("nosuchfs://host/folder",)], "folder string")
+    with pytest.raises(Exception, match="nosuchfs"):
+        folder_entry_counts(rows).collect()

@@ -76,3 +76,37 @@ def test_nothing_loaded_gives_an_empty_typed_table(spark, scratch_dir):
     loads.write_typed_load(lines, f"{scratch_dir}/target", f"{scratch_dir}/bad")
     table = loads.read_typed(spark, f"{scratch_dir}/target")
     assert table.columns == list(ops.TYPED_COLUMNS) and table.count() == 0
+
+
+LINE = "file_path string, line_no int, line string"
+
+
+def _file(feed, hour):
+    return f"hdfs://lake/data/landing/{feed}/dt=2026-03-01/hh={hour:02d}/part-0.csv"
+
+
+def _record(key, time="2026-03-01T09:00:00"):
+    return f"{key};st-1;1;2.5;{time}"
+
+
+def test_loads_replace_their_own_hours_only(spark, scratch_dir):
+    # Records made up for the test.
+    target, bad = f"{scratch_dir}/target", f"{scratch_dir}/bad"
+    loads.write_typed_load(spark.createDataFrame([(_file("a", 9), 1, _record("k1")), (_file("a", 9), 2, "broken")], LINE), target, bad)
+    loads.write_typed_load(spark.createDataFrame([(_file("a", 10), 1, _record("k2"))], LINE), target, bad)
+    assert sorted(r.record_key for r in loads.read_typed(spark, target).collect()) == ["k1", "k2"]
+    assert spark.read.parquet(bad).count() == 1
+
+    # The lines of hour 9 have gone bad since; hour 10 is not chosen.
+    lines = spark.createDataFrame([(_file("a", 9), 1, "broken"), (_file("a", 10), 1, "broken")], LINE)
+    loads.reload_partitions(lines, target, F.col("hh") == 9)
+    assert [r.record_key for r in loads.read_typed(spark, target).collect()] == ["k2"]
+
+
+def test_merge_takes_lines_added_to_a_known_file(spark, scratch_dir):
+    # Records made up for the test.
+    rows = [(_file("a", 9), 1, _record("k1")), (_file("a", 9), 2, _record("k1", "2026-03-01T09:30:00")), (_file("a", 9), 3, _record("k2"))]
+    for n in (1, 3, 3):
+        loads.merge_latest_records(ops.good_rows(ops.classify(spark.createDataFrame(rows[:n], LINE))), scratch_dir)
+    got = {r.record_key: (r.line_no, r.n_versions) for r in loads.read_merged(spark, scratch_dir).collect()}
+    assert got == {"k1": (2, 2), "k2": (3, 1)}
