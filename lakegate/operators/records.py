@@ -6,7 +6,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
@@ -94,6 +94,21 @@ def bad_rows(classified: DataFrame) -> DataFrame:
     return classified.where(F.col("outcome") == "bad").select(*QUARANTINE_COLUMNS)
 
 
+def quarantine_summary(classified: DataFrame) -> DataFrame:
+    """Bad lines per feed, landing day and reason, beside all good and bad
+    lines of that feed and day.  The totals are summed over the few rows that
+    the aggregation leaves for a feed and day."""
+    feed = F.regexp_extract("file_path", "([^/]*)/dt=", 1)
+    per_file = (
+        classified.where(F.col("outcome") != "skipped")
+        .groupBy(feed.alias("feed"), "dt", "reason", "file_path")
+        .agg(F.count(F.lit(1)).alias("n"))
+    )
+    per_reason = per_file.groupBy("feed", "dt", "reason").agg(F.sum("n").alias("n_bad"), F.count(F.lit(1)).alias("n_files"))
+    day = Window.partitionBy("feed", "dt")
+    return per_reason.withColumn("n_records", F.sum("n_bad").over(day)).where(F.col("reason").isNotNull())
+
+
 def file_audit(classified: DataFrame) -> DataFrame:
     """Per file: lines read, skipped, loaded and rejected, and the span of
     loaded event times (one aggregation)."""

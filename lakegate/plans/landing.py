@@ -43,6 +43,12 @@ def landing_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bad_rows(_classified(spark, tables_dir))
 
 
+def landing_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad lines per feed, landing day and first failing rule, to follow the
+    quality of deliveries over time."""
+    return ops.quarantine_summary(_classified(spark, tables_dir))
+
+
 def landing_duplicate_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Record lines occurring more than once, within or across files."""
     return ops.duplicate_lines(_classified(spark, tables_dir))

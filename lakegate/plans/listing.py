@@ -54,6 +54,20 @@ def folder_ready_flags(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def watch_due_overdue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Watch rows whose due hour is over while their folder is not ready to
+    load, as of the latest listing."""
+    latest = _entries(spark, tables_dir).agg(F.max("listed_at")).scalar()
+    flags = folder_ready_flags(spark, tables_dir).select(F.col("folder").alias("norm"), "ready")
+    watch = _watch(spark, tables_dir).where(F.col("folder").isNotNull())
+    watch = watch.withColumn("norm", P.normalize_folder(F.col("folder"))).withColumn("checked_at", latest)
+    seconds = F.unix_seconds("checked_at") - F.unix_seconds("due_hour") - 3600
+    late = watch.where(F.col("due_hour") + F.expr("INTERVAL 1 HOUR") <= F.col("checked_at")).join(flags, "norm", "left")
+    return late.where(~F.coalesce("ready", F.lit(False))).select(
+        "watch_id", "folder", "feed", "due_hour", F.col("ready").isNotNull().alias("in_listing"),
+        F.floor(seconds / 3600).alias("hours_overdue"))
+
+
 def feed_hour_gaps(
     spark: SparkSession,
     tables_dir: str,
