@@ -108,5 +108,27 @@ def ancestors(path: Column) -> Column:
     )
 
 
+def glob_alternatives(pattern: Column) -> Column:
+    """The patterns that a normalized glob pattern stands for, once braces that
+    hold a ``/`` are written out; null where braces don't close.
+
+    Every alternative starts with the scheme, which tells where the next begins
+    in the text that Hadoop's expander returns.
+    """
+    listed = F.try_reflect(F.lit("org.apache.hadoop.fs.GlobExpander"), F.lit("expand"), pattern)
+    return F.split(F.regexp_extract(listed, r"(?s)\A\[(.*)\]\z", 1), ", (?=[A-Za-z0-9]+://)", -1)
+
+
+def glob_regex(segment: Column) -> Column:
+    """Hadoop's regular expression for one segment of a glob pattern; null where
+    the segment is malformed."""
+    return F.try_reflect(F.lit("org.apache.hadoop.fs.GlobPattern"), F.lit("compile"), segment)
+
+
+def parent_folder(path: Column) -> Column:
+    """The text before the last ``/`` of a path; empty where it has none."""
+    return F.regexp_extract(path, r"(?s)\A(.*)/[^/]*\z", 1)
+
+
 def last_segment(path: Column) -> Column:
     return F.element_at(F.split(path, "/", -1), -1)

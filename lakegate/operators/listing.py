@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
+from lakegate.session import materialize
 
 #: Kinds of the direct entries of an hour folder, in the order they are tested.
 ENTRY_KINDS = ("dir", "marker", "crc", "hidden", "copying", "zero", "data")
@@ -101,41 +102,72 @@ def folder_entry_kinds(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> Da
     return names.groupBy("folder", "feed", "dt", "hh").agg(F.count(F.lit(1)).alias("n_entries"), *counts)
 
 
-def directory_entry_counts(entries: DataFrame, folders: DataFrame) -> DataFrame:
-    """Direct entry counts of the given folders in the listing.
+def directory_entry_counts(entries: DataFrame) -> DataFrame:
+    """Direct entry count of every directory in the listing that has entries.
 
-    ``folders`` has one column ``folder``.  A name counts once whether it is
-    a file, a folder or a prefix of deeper paths; repeated listing rows
-    change nothing.  Only folders with at least one entry are returned.
+    A name counts once whether it is a file, a folder or a prefix of deeper
+    paths; repeated listing rows change nothing.
 
     Every path is opened into (dir, name) pairs for each of its ``/``.  Two
-    aggregations with map-side combining count the distinct names; only then,
-    with one row left per directory, a semi join keeps the wanted folders.  So
-    the directories that all paths share never gather in one task.
+    aggregations with map-side combining count the distinct names, so the
+    directories that all paths share never gather in one task.  Join to other
+    tables only what this returns: one row per directory.
     """
     pairs = entries.select(F.explode(P.ancestors(F.col("path"))).alias("a")).select(
         F.col("a.dir").alias("folder"), F.col("a.name").alias("name")
     )
-    wanted = folders.select("folder").where(F.col("folder").isNotNull()).distinct()
-    return (
-        pairs.groupBy("folder", "name")
-        .agg(F.lit(1).alias("_one"))
-        .groupBy("folder")
-        .agg(F.count(F.lit(1)).alias("n_entries"))
-        .join(wanted, "folder", "left_semi")
-    )
+    return pairs.groupBy("folder", "name").agg(F.lit(1).alias("_one")).groupBy("folder").agg(F.count(F.lit(1)).alias("n_entries"))
 
 
 def watch_entry_counts(watch: DataFrame, entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame:
     """Per watch row: the normalized folder's direct entry count in the
     listing and whether it is empty; a null folder gives nulls."""
     normalized = watch.withColumn("norm", P.normalize_folder(F.col("folder"), default_fs))
-    counts = directory_entry_counts(entries, normalized.select(F.col("norm").alias("folder")))
+    counts = directory_entry_counts(entries)
     joined = normalized.join(counts.withColumnRenamed("folder", "norm"), "norm", "left")
     n = F.when(F.col("norm").isNotNull(), F.coalesce(F.col("n_entries"), F.lit(0)))
     return joined.withColumn("n_entries", n.cast("long")).withColumn("is_empty", F.col("n_entries") == 0)
 
 
+def glob_entry_counts(watch: DataFrame, entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame:
+    """Per watch row: the direct entries of all folders that its ``folder``, a
+    glob pattern, matches in the listing, and how many folders these are.
+
+    Patterns follow Hadoop's rules: ``*`` and ``?`` stay within a segment,
+    ``[..]`` and ``{..}`` give choices, ``\\`` takes the next character as it is.
+    A pattern that matches nothing gives 0, a null or malformed one nulls.  A
+    folder counts once, also where several choices match it.
+
+    A pattern meets only folders of its depth that agree with all its literal
+    segments.  For that, each folder gets one key for every *shape* (depth and
+    places of the literal segments) that patterns of its depth have.
+    """
+    normalized = watch.withColumn("norm", P.normalize_folder(F.col("folder"), default_fs))
+    patterns = normalized.select("norm").where(F.col("norm").isNotNull()).distinct()
+    segments = F.split("pattern", "/", -1)
+    literal = F.filter(F.sequence(F.lit(1), F.size("segments")), lambda i: ~F.element_at("segments", i).rlike(r"[*?\[\]{}\\]"))
+    key = F.transform("literal", lambda i: F.element_at("segments", i))
+    patterns = materialize(
+        patterns.select("norm", F.explode_outer(P.glob_alternatives(F.col("norm"))).alias("pattern"))
+        .select("norm", segments.alias("segments"))
+        .select("norm", "segments", F.transform("segments", P.glob_regex).alias("regexes"), F.size("segments").alias("depth"), literal.alias("literal"))
+        .withColumn("key", key)
+    )
+    malformed = F.col("regexes").isNull() | F.exists("regexes", lambda r: r.isNull())
+    valid = patterns.groupBy("norm").agg(F.max(malformed).alias("malformed")).where(~F.col("malformed")).select("norm")
+
+    folders = directory_entry_counts(entries).withColumn("segments", F.split("folder", "/", -1)).withColumn("depth", F.size("segments"))
+    keyed = folders.join(patterns.select("depth", "literal").distinct(), "depth").withColumn("key", key)
+    fits = F.forall(F.arrays_zip("segments", "regexes"), lambda s: F.rlike(s["segments"], F.concat(F.lit(r"(?s)\A(?:"), s["regexes"], F.lit(r")\z"))))
+    matched = keyed.join(patterns.drop("segments"), ["depth", "literal", "key"]).where(fits)
+    counts = (
+        matched.groupBy("norm", "folder").agg(F.first("n_entries").alias("n"))
+        .groupBy("norm").agg(F.count(F.lit(1)).alias("n_folders"), F.sum("n").alias("n_entries"))
+    )
+    counts = valid.join(counts, "norm", "left").fillna(0, ["n_folders", "n_entries"])
+    return normalized.join(counts, "norm", "left").withColumn("is_empty", F.col("n_entries") == 0)
+
+
 def tree_totals(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame:
     """Files and bytes below every directory of the tree under ``default_fs``.
 

@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
 from lakegate.functions import records as R
+from lakegate.operators.ordering import hour_bucket, max_before
+from lakegate.session import materialize
 
 #: Columns of the typed landing table, partitioned by ``dt`` and ``hh``.
 TYPED_COLUMNS = ["file_path", "line_no", "record_key", "site", "qty", "amount", "event_time", "dt", "hh"]
@@ -185,6 +187,51 @@ def latest_per_key(typed: DataFrame) -> DataFrame:
     return typed.groupBy("record_key").agg(best.alias("best"), F.count(F.lit(1)).alias("n_versions"))
 
 
+def key_history(typed: DataFrame) -> DataFrame:
+    """The states that every record key went through, with their validity.
+
+    Of rows with the same key and event time, the one of the last file and line
+    counts.  A row opens a state where its values differ from those of the key's
+    row before.  A state is valid until the key's next one opens (null for the
+    last); ``n_rows`` counts its rows.  Rows find what came before them by hour,
+    so a key with very many rows stays spread over tasks.
+    """
+    values = F.struct("site", "qty", "amount")
+    counting = (
+        typed.groupBy("record_key", "event_time")
+        .agg(F.max(F.struct("file_path", "line_no", values.alias("state")))["state"].alias("state"))
+        .select("record_key", "event_time", "state", hour_bucket(F.col("event_time")).alias("hour"))
+        .withColumn("row", F.struct("event_time", "state"))
+    )
+    rows = max_before(materialize(counting), ["record_key"], "hour", "event_time", "row", "before")
+    opens = ~F.col("before.state").eqNullSafe(F.col("state"))
+    rows = materialize(rows.withColumn("opening", F.when(opens, F.struct("event_time"))).drop("row", "before"))
+    rows = max_before(rows, ["record_key"], "hour", "event_time", "opening", "earlier")
+
+    # Each row counts for its own state; one that opens a state also ends the
+    # state before.
+    opened = F.col("opening").isNotNull()
+    own = F.struct(
+        F.coalesce("opening", "earlier")["event_time"].alias("valid_from"),
+        F.lit(None).cast("timestamp").alias("valid_to"),
+        F.when(opened, F.col("state")).alias("state"),
+        F.lit(1).alias("n"),
+    )
+    ended = F.struct(
+        F.col("earlier.event_time").alias("valid_from"),
+        F.col("event_time").alias("valid_to"),
+        F.lit(None).cast(rows.schema["state"].dataType).alias("state"),
+        F.lit(0).alias("n"),
+    )
+    parts = F.when(opened & F.col("earlier").isNotNull(), F.array(own, ended)).otherwise(F.array(own))
+    return (
+        rows.select("record_key", F.inline(parts))
+        .groupBy("record_key", "valid_from")
+        .agg(F.max("valid_to").alias("valid_to"), F.max("state").alias("state"), F.sum("n").alias("n_rows"))
+        .select("record_key", "valid_from", "valid_to", "state.*", "n_rows")
+    )
+
+
 def flatten_latest(merged: DataFrame) -> DataFrame:
     return merged.select(
         "record_key",

@@ -104,6 +104,12 @@ def landing_upsert_merge(spark: SparkSession, tables_dir: str, out_dir: str | No
     return loads.read_merged(spark, out_dir)
 
 
+def record_key_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of every record key with the time it was valid, so that the
+    records of any past moment can be read."""
+    return ops.key_history(_typed(spark, tables_dir))
+
+
 def landing_partition_reload(spark: SparkSession, tables_dir: str, day: _dt.date = RELOAD_DAY, out_dir: str | None = None) -> DataFrame:
     """Load the typed table, then reload every hour of ``day`` twice: each
     reload replaces exactly those partitions and leaves the rest."""

@@ -149,6 +149,15 @@ def listing_entry_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return counted.select("watch_id", "folder", "n_entries", "is_empty")
 
 
+def folder_glob_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Direct entries of all folders that each watched pattern matches, summed;
+    plain folders are patterns that match themselves."""
+    patterns = read_table(spark, tables_dir, "watch_patterns").select("watch_id", "folder")
+    watch = _watch(spark, tables_dir).select("watch_id", "folder").unionByName(patterns)
+    counted = L.glob_entry_counts(watch, _entries(spark, tables_dir))
+    return counted.select("watch_id", "folder", "n_folders", "n_entries", "is_empty")
+
+
 def empty_watch_folders(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distinct watched folders that hold nothing, how often they are
     watched and the earliest hour they were due."""

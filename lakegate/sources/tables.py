@@ -9,6 +9,7 @@ TABLE_COLUMNS = {
     "param_docs": ["doc_id", "path", "written_at", "body"],
     "run_requests": ["request_id", "run_key", "attempt", "args", "requested_at"],
     "watch_folders": ["watch_id", "folder", "feed", "due_hour", "added_at"],
+    "watch_patterns": ["watch_id", "folder", "added_at"],
     "landing_entries": ["path", "size_bytes", "modified_at", "is_dir", "listed_at"],
     "landing_lines": ["file_path", "line_no", "line"],
 }

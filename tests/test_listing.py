@@ -121,3 +121,31 @@ def test_quantiles_and_approx_counts_within_bounds(spark, sf001):
             slack = max(1, int(0.01 * n))
             allowed = set(values[max(0, target - 1 - slack): target + slack])
             assert got in allowed
+
+
+def test_glob_counts_follow_hadoop_rules(spark):
+    # A listing and patterns made up for the test.
+    root = f"{P.DEFAULT_FS}/data/landing"
+    files = ["a/dt=1/hh=09/x", "a/dt=1/hh=09/y", "a/dt=1/hh=10/x", "b/dt=1/hh=09/x", "b/dt=2/hh=09/deep/x", "c*/dt=1/x"]
+    entries = spark.createDataFrame([(f"{root}/{f}",) for f in files + files[:1]], "path string")
+    expected = {
+        f"{root}/a/dt=1/hh=*": (2, 3),
+        "/data//landing/*/dt=1/hh=09/": (2, 3),
+        f"{root}/?/dt=[12]/hh=09": (3, 4),
+        f"{root}/{{a/dt=1,b/dt=2}}/hh=09": (2, 3),
+        f"{root}/{{a/dt=1,a/dt=?}}/hh=09": (1, 2),
+        f"{root}/{{a,b}}/dt=1/hh=0[!1-8]": (2, 3),
+        f"{root}/a": (1, 1),
+        f"{root}/c\\*/*": (1, 1),
+        f"{root}/*": (3, 4),
+        f"{root}/a/dt=1/hh=09/*": (0, 0),
+        f"{root}/A/*": (0, 0),
+        "data/landing/*": (0, 0),
+        f"{root}/[a": (None, None),
+        f"{root}/{{a": (None, None),
+        None: (None, None),
+    }
+    watch = spark.createDataFrame([(p,) for p in [*expected, f"{root}/a"]], "folder string")
+    rows = L.glob_entry_counts(watch, entries).collect()
+    assert len(rows) == len(expected) + 1
+    assert {r.folder: (r.n_folders, r.n_entries) for r in rows} == expected
