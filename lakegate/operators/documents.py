@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions import documents as D
-from lakegate.operators.ordering import hour_bucket, max_before
+from lakegate.operators.ordering import max_before, time_bucket
 from lakegate.session import materialize
 
 #: The section every ingestion document must hold.
@@ -126,7 +126,7 @@ def value_changes(docs: DataFrame, key: str, section: str = INGEST) -> DataFrame
     accepted = accepted_documents(docs.select("doc_id", "path", "written_at", "body")).select(
         "path", "doc_id", "written_at", value_at(F.col("doc"), key, section).alias("value")
     )
-    ordered = accepted.withColumn("_bucket", hour_bucket(F.col("written_at"))).withColumn(
+    ordered = accepted.withColumn("_bucket", time_bucket(F.col("written_at"), 60)).withColumn(
         "_order", F.struct("written_at", "doc_id")
     ).withColumn("_payload", F.struct("written_at", "doc_id", "value"))
     with_prev = max_before(ordered, ["path"], "_bucket", "_order", "_payload", "_prev")

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
-def hour_bucket(ts: Column) -> Column:
-    """Whole hours since the epoch, independent of the session time zone."""
-    return F.floor(F.unix_seconds(ts) / 3600)
+def time_bucket(ts: Column, seconds: int) -> Column:
+    """Whole spans of ``seconds`` since the epoch, in any session time zone."""
+    return F.floor(F.unix_seconds(ts) / seconds)
 
 
 def max_before(

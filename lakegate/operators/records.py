@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
 from lakegate.functions import records as R
-from lakegate.operators.ordering import hour_bucket, max_before
+from lakegate.operators.ordering import max_before, time_bucket
 from lakegate.session import materialize
 
 #: Columns of the typed landing table, partitioned by ``dt`` and ``hh``.
@@ -200,7 +200,7 @@ def key_history(typed: DataFrame) -> DataFrame:
     counting = (
         typed.groupBy("record_key", "event_time")
         .agg(F.max(F.struct("file_path", "line_no", values.alias("state")))["state"].alias("state"))
-        .select("record_key", "event_time", "state", hour_bucket(F.col("event_time")).alias("hour"))
+        .select("record_key", "event_time", "state", time_bucket(F.col("event_time"), 3600).alias("hour"))
         .withColumn("row", F.struct("event_time", "state"))
     )
     rows = max_before(materialize(counting), ["record_key"], "hour", "event_time", "row", "before")

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from lakegate.functions import documents as D
 from lakegate.operators import documents as docs_ops
 from lakegate.session import run_dir
+from lakegate.sources.files import read_documents
 from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import documents as docs_stream
 from lakegate.sources.writers import append_new_rows
@@ -68,6 +69,20 @@ def extract_param_list(spark: SparkSession, tables_dir: str, key: str = "SOURCES
     return parsed.select("doc_id", items.alias("items")).withColumn("error", F.col("items").isNull())
 
 
+def param_file_lookup(spark: SparkSession, folder: str, month: str = "SET_TIME_MONTH", sources: str = "SOURCES", section: str = "ingest") -> DataFrame:
+    """Scalar and list lookup in every document file of a folder: ``month`` is
+    null only where the document or section can't be opened (``error``)."""
+    parsed = docs_ops.with_document(read_documents(spark, folder))
+    doc = F.col("doc")
+    return parsed.select(
+        "file",
+        "n_bytes",
+        D.section_error(doc, section).alias("error"),
+        D.extract_param(doc, month, section).alias("month"),
+        D.extract_param_list(doc, sources, section).alias("sources"),
+    )
+
+
 def extract_param_list_items(spark: SparkSession, tables_dir: str, key: str = "SOURCES", section: str = "ingest") -> DataFrame:
     """The list lookup flattened to one row per element and 0-based position."""
     lists = extract_param_list(spark, tables_dir, key, section).where(~F.col("error"))
