@@ -1,8 +1,10 @@
 """Main text of web pages.
 
-Markup first: scripts, forms, navigation, adverts, comments and the like are
-cut out by their tags and by the words in their class, id and role.  The rest
-falls into blocks, which two passes label.  The first looks at each block
+Markup first: forms, navigation, adverts, comments and the like are told by
+their tags and by the words in their class, id and role.  Such a mark is left
+unheeded where the page's own text lies inside the marked part, as in a form
+around the whole page.  What is not in a marked part falls into blocks, which
+two passes label.  The first looks at each block
 alone: its length, its share of stop words and its share of linked text.  The
 second gives the blocks that stayed open the label of the nearest decided one.
 """
@@ -31,9 +33,13 @@ MOSTLY_LINKS = 0.5
 
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 _INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q rp rt ruby s samp small span strike strong sub sup time tt u var".split())
-_CUT_TAGS = frozenset("head script style noscript template nav aside footer form button select option textarea iframe svg dialog menu object canvas".split())
+#: Elements whose content is never shown as text of the page.
+_UNSEEN_TAGS = frozenset("script style title noscript template textarea iframe".split())
+#: Elements that are beside the article by their meaning, and others that seldom hold it.
+_SIDE_TAGS = frozenset("nav aside footer".split())
+_SELDOM_TAGS = frozenset("head header form button select option svg dialog menu object canvas".split())
 #: Words in class, id or role that mark a part as no article text.
-_CUT_WORDS = frozenset(
+_SIDE_WORDS = frozenset(
     "ad ads advert adverts advertisement advertising sponsor sponsored promo promotion banner cookie cookies consent gdpr notice notices alert "
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager comment comments reply replies disqus share sharing social related "
     "recommended newsletter subscribe subscription signup login search footer popup modal overlay toolbar masthead widget copyright contentinfo complementary".split())
@@ -49,24 +55,60 @@ class Block(NamedTuple):
     in_main: bool
 
 
+class _Part(NamedTuple):
+    """A marked element, an article or main element, or the page itself (part 0)."""
+
+    parent: int
+    mark: int
+    is_main: bool
+    in_main: bool
+
+
+class _Piece(NamedTuple):
+    text: str
+    part: int
+    linked: bool
+
+
+#: Marks of a part: none, a hint, or its very name.
+_PLAIN, _HINTED, _NAMED = range(3)
+_UNSEEN = -1
+
+
+def _mark(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> int:
+    """How clearly an element's tag and names say that it is beside the article."""
+    if tag in ("html", "body") or tag in _MAIN_TAGS:
+        return _PLAIN
+    names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
+    if tag in _SIDE_TAGS or not _SIDE_WORDS.isdisjoint(names.split()):
+        return _NAMED
+    words = _WORDS.findall(names)
+    if tag == "header" or "header" in words:
+        if not in_main:
+            return _HINTED
+    elif tag in _SELDOM_TAGS:
+        return _HINTED
+    return _HINTED if any(k == "hidden" for k, _ in attrs) or not _SIDE_WORDS.isdisjoint(words) else _PLAIN
+
+
 class _BlockParser(HTMLParser):
-    """Collects the blocks of a page outside the parts that are cut."""
+    """Collects the text of a page in blocks, each in pieces by the part they lie in."""
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open: list[tuple[str, bool, bool]] = []  # tag, cut, in main
-        self._text: list[str] = []
-        self._linked = self._links = 0
+        self.parts = [_Part(0, _PLAIN, False, False)]
+        self.blocks: list[list[_Piece]] = []
+        self._open: list[tuple[str, int]] = []  # tag, part
+        self._pieces: list[_Piece] = []
+        self._links = 0
 
-    def _state(self) -> tuple[bool, bool]:
-        return self._open[-1][1:] if self._open else (False, False)
+    def _part(self) -> int:
+        return self._open[-1][1] if self._open else 0
 
     def _end_block(self) -> None:
-        text = " ".join("".join(self._text).split())
-        if text:
-            self.blocks.append(Block(text, self._linked, self._state()[1]))
-        self._text, self._linked = [], 0
+        if self._pieces:
+            self.blocks.append(self._pieces)
+        self._pieces = []
 
     def _close(self, index: int) -> None:
         self._end_block()
@@ -74,7 +116,7 @@ class _BlockParser(HTMLParser):
 
     def handle_starttag(self, tag, attrs):
         if tag == "br":
-            self._text.append(" ")
+            self.handle_data(" ")
         if tag == "a":
             self._links += 1
         if tag in _VOID:
@@ -86,15 +128,17 @@ class _BlockParser(HTMLParser):
                 self._close(-1)
             else:
                 self._end_block()
-        cut, main = self._state()
-        names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
-        marked = tag not in ("html", "body", "main") and (
-            tag in _CUT_TAGS or any(k == "hidden" for k, _ in attrs) or not _CUT_WORDS.isdisjoint(_WORDS.findall(names))
-            or not main and (tag == "header" or "header" in _WORDS.findall(names)))
-        if tag not in _INLINE or marked:
-            if marked and not cut and tag not in _INLINE:
-                self._end_block()
-            self._open.append((tag, cut or marked, main or tag in _MAIN_TAGS))
+        part = self._part()
+        if tag in _UNSEEN_TAGS:
+            part = _UNSEEN
+        elif part != _UNSEEN:
+            in_main, is_main = self.parts[part].in_main, tag in _MAIN_TAGS
+            mark = _mark(tag, attrs, in_main)
+            if mark or is_main:
+                self.parts.append(_Part(part, mark, is_main, in_main or is_main))
+                part = len(self.parts) - 1
+        if tag not in _INLINE or part != self._part():
+            self._open.append((tag, part))
 
     def handle_startendtag(self, tag, attrs):
         if tag in _VOID:
@@ -114,25 +158,70 @@ class _BlockParser(HTMLParser):
             self._end_block()
 
     def handle_data(self, data):
-        if not self._state()[0]:
-            self._text.append(data)
-            if self._links:
-                self._linked += len(data)
+        if self._part() != _UNSEEN:
+            self._pieces.append(_Piece(data, self._part(), self._links > 0))
 
     def close(self):
         super().close()
         self._end_block()
 
 
+def _block(pieces: list[_Piece], parts: list[_Part]) -> Block | None:
+    text = " ".join("".join(p.text for p in pieces).split())
+    return Block(text, sum(len(p.text) for p in pieces if p.linked), parts[pieces[0].part].in_main) if text else None
+
+
+def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
+    """For each part whether it is beside the page's own text.
+
+    A marked part is, with these exceptions: a hinted one that holds an article
+    or main element; a named one whose articles outweigh those outside all
+    marks; and one with more prose than all that is kept without it, if it is
+    hinted or no article has text outside the marks.
+    """
+    prose, articles = [0] * len(parts), [0] * len(parts)
+    for pieces in blocks:
+        block = _block(pieces, parts)
+        label = judge_alone(block) if block else BAD
+        if label == GOOD or label == OPEN and block.in_main:
+            for piece in pieces:
+                prose[piece.part] += len(piece.text)
+    own, holds_main = list(prose), [part.is_main for part in parts]
+    for i in range(len(parts) - 1, 0, -1):
+        up = parts[i].parent
+        articles[i] = prose[i] if parts[i].is_main else articles[i]
+        prose[up] += prose[i]
+        articles[up] += articles[i]
+        holds_main[up] |= holds_main[i]
+    marked = [part.mark == _NAMED or part.mark == _HINTED and not holds_main[i] for i, part in enumerate(parts)]
+    nearest, bare = [0] * len(parts), [0] * len(parts)  # the marked part around each, and its text outside further ones
+    for i, part in enumerate(parts):
+        nearest[i] = i if marked[i] else nearest[part.parent]
+        bare[nearest[i]] += own[i]
+    in_articles = sum(own[i] for i, part in enumerate(parts) if part.in_main and not nearest[i])
+    kept = bare[0]
+    for i in sorted((i for i in range(len(parts)) if marked[i]), key=lambda i: -prose[i]):
+        if marked[nearest[parts[i].parent]]:
+            continue
+        if articles[i] > in_articles or prose[i] > kept and (parts[i].mark == _HINTED or not in_articles):
+            marked[i] = False
+            kept += bare[i]
+    for i, part in enumerate(parts):
+        marked[i] |= marked[part.parent]
+    return marked
+
+
 def page_blocks(html: str) -> list[Block]:
-    """Blocks of text in page order, without the parts that markup rules out."""
+    """Blocks of text in page order, without the parts beside the page's own text."""
     start = html.rfind("<!--")
     if start >= 0 and html.find("-->", start) < 0:
         html = html[:start]
     parser = _BlockParser()
     parser.feed(_TORN_TAG.sub("", html))
     parser.close()
-    return parser.blocks
+    beside = _beside(parser.parts, parser.blocks)
+    kept = ([piece for piece in pieces if not beside[piece.part]] for pieces in parser.blocks)
+    return [block for pieces in kept if pieces and (block := _block(pieces, parser.parts))]
 
 
 def judge_alone(block: Block) -> str:

@@ -18,6 +18,20 @@ def test_pages_without_an_article_are_judged_by_their_text():
     assert main_text(page) == f"Headline {PROSE} Short. {PROSE}"
 
 
+def test_marks_around_the_article_do_not_cut_it():
+    teaser = "<p>A teaser of the day that is here for you and for all of the others to read on the site.</p>"
+    for page in (
+        f'<form id="aspnetForm"><nav><a href="/">Home</a></nav><div><p>{PROSE}</p></div></form>',
+        f'<div class="elementor-widget-container"><p>{PROSE}</p></div><footer>{teaser}</footer>',
+        f'<div class="content has-sidebar"><p>{PROSE}</p><div class="sidebar">{teaser}</div></div>',
+        f'<article class="post tag-advertising"><p>{PROSE}</p></article>',
+        f'<div class="widget"><article><p>{PROSE}</p></article></div><div class="ad">{teaser}</div>',
+        f'<article><p>{PROSE}</p></article><aside class="related"><article>{teaser}</article></aside>',
+        f'<article><p>{PROSE}</p></article><ol id="comments">' + f'<li class="comment"><article>{teaser}</article>' * 5 + "</ol>",
+    ):
+        assert main_text(f"<html><body>{page}</body></html>") == PROSE, page
+
+
 def test_broken_and_odd_pages():
     assert [main_text(h) for h in (None, "", "plain words", "<p>a<", "<p>a <b>b</p", "<article><p>x &am", "<p>x<!-- open <p>y", "</div></p>z", "<nav>only")] == [
         "", "", "plain words", "a<", "a b", "x &am", "x", "z", ""]
