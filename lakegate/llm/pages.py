@@ -254,11 +254,13 @@ def judge_by_neighbours(labels: list[str]) -> list[str]:
 def main_text(html: str | None) -> str:
     """Article text of a page, its blocks joined by spaces; empty if none.
 
-    Where a page marks an article or main part, only that part counts.
+    Open blocks in an article or main element look for neighbours in such
+    elements only, so that a list of links before them can't outvote them.
     """
     blocks = page_blocks(html or "")
-    blocks = [b for b in blocks if b.in_main] or blocks
-    labels = judge_by_neighbours([judge_alone(b) for b in blocks])
+    alone = [judge_alone(b) for b in blocks]
+    in_main = iter(judge_by_neighbours([label for b, label in zip(blocks, alone) if b.in_main]))
+    labels = [next(in_main) if b.in_main else label for b, label in zip(blocks, judge_by_neighbours(alone))]
     return " ".join(b.text for b, label in zip(blocks, labels) if label == GOOD)
 
 

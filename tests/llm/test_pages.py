@@ -32,6 +32,13 @@ def test_marks_around_the_article_do_not_cut_it():
         assert main_text(f"<html><body>{page}</body></html>") == PROSE, page
 
 
+def test_a_story_outside_the_article_elements_is_kept():
+    cards = "".join(f'<article><a href="/{i}">Card number {i}</a></article>' for i in range(5))
+    assert main_text(f"<body><div><h1>Headline</h1><p>{PROSE}</p><p>Short.</p></div>{cards}</body>") == f"Headline {PROSE} Short."
+    links = "".join(f'<li><a href="/{i}">Section number {i}</a></li>' for i in range(5))
+    assert main_text(f"<ul>{links}</ul><article><h1>Headline</h1><p>By me</p><p>{PROSE}</p></article>") == f"Headline By me {PROSE}"
+
+
 def test_broken_and_odd_pages():
     assert [main_text(h) for h in (None, "", "plain words", "<p>a<", "<p>a <b>b</p", "<article><p>x &am", "<p>x<!-- open <p>y", "</div></p>z", "<nav>only")] == [
         "", "", "plain words", "a<", "a b", "x &am", "x", "z", ""]
