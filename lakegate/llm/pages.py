@@ -45,6 +45,8 @@ _SIDE_WORDS = frozenset(
     "recommended newsletter subscribe subscription signup login search footer popup modal overlay toolbar masthead widget copyright contentinfo complementary".split())
 _MAIN_TAGS = frozenset(("article", "main"))
 _WORDS = re.compile(r"[a-z]+")
+_RAW_END = re.compile(r"</(?:title|textarea)", re.I)
+_EMPTY_COMMENT, _COMMENT_END = re.compile(r"-?>"), re.compile(r"--!?>")
 _TORN_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 _STOPS = frozenset(STOP_WORDS)
 
@@ -94,8 +96,10 @@ def _mark(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> int:
 class _BlockParser(HTMLParser):
     """Collects the text of a page in blocks, each in pieces by the part they lie in."""
 
-    def __init__(self):
+    def __init__(self, html: str):
         super().__init__(convert_charrefs=True)
+        # Markup means nothing in these; one that is never closed is read as markup.
+        self.CDATA_CONTENT_ELEMENTS = ("script", "style", *{end[2:].lower() for end in _RAW_END.findall(html)})
         self.parts = [_Part(0, _PLAIN, False, False)]
         self.blocks: list[list[_Piece]] = []
         self._open: list[tuple[str, int]] = []  # tag, part
@@ -114,6 +118,11 @@ class _BlockParser(HTMLParser):
         self._end_block()
         del self._open[index:]
 
+    def parse_comment(self, i, report=True):
+        """End of the comment at ``i``, as browsers see it: one that is never closed takes the rest."""
+        end = _EMPTY_COMMENT.match(self.rawdata, i + 4) or _COMMENT_END.search(self.rawdata, i + 4)
+        return end.end() if end else len(self.rawdata)
+
     def handle_starttag(self, tag, attrs):
         if tag == "br":
             self.handle_data(" ")
@@ -213,10 +222,7 @@ def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
 
 def page_blocks(html: str) -> list[Block]:
     """Blocks of text in page order, without the parts beside the page's own text."""
-    start = html.rfind("<!--")
-    if start >= 0 and html.find("-->", start) < 0:
-        html = html[:start]
-    parser = _BlockParser()
+    parser = _BlockParser(html)
     parser.feed(_TORN_TAG.sub("", html))
     parser.close()
     beside = _beside(parser.parts, parser.blocks)

@@ -45,6 +45,13 @@ def test_broken_and_odd_pages():
     assert main_text("<div>" * 5000 + "deep" + "</div>" * 5000) == "deep"
 
 
+def test_comments_open_only_where_markup_counts():
+    for start in ('<script>var s="<!--";</script>', "<style>/* <!-- */</style>", "<title>a <!-- b</title>", "<textarea><!--</textarea>",
+                  '<a title="<!--"></a>', "<!-->", "<!--->", "<!-- a --!>", "<!--[if !IE]><!-->"):
+        assert main_text(f"{start}<p>{PROSE}</p>") == PROSE, start
+    assert main_text(f"<title>open<body><p>{PROSE}</p><!-- never closed <p>{PROSE}</p>") == PROSE
+
+
 def test_open_blocks_follow_the_nearest_decided_one():
     assert judge_by_neighbours([OPEN, BAD, OPEN, OPEN, GOOD, OPEN]) == [BAD, BAD, BAD, GOOD, GOOD, GOOD]
     assert judge_by_neighbours([BAD, OPEN, GOOD]) == [BAD, GOOD, GOOD]
