@@ -6,13 +6,15 @@ fingerprint within ``RADIUS`` bits: cut into four blocks, two such fingerprints
 differ by one bit at most in one block, so that block is looked up with each
 of its bits flipped.  Each hit is then verified word by word.
 
-Windows start every few words only.  The index therefore holds the windows of
-an item at all offsets, so some window inside a copied passage always meets its
-exact twin.
+Windows start every few words only, counted from a text's first word, and one
+ends at its last.  The index therefore holds the windows of an item at all
+offsets, so some window inside a copied passage always meets its exact twin, as
+does one of a text that is an item short of its first or last words.
 """
 
 from __future__ import annotations
 
+import math
 from collections import Counter, defaultdict
 from functools import lru_cache
 from typing import NamedTuple
@@ -64,25 +66,37 @@ def window_step(size: int) -> int:
 
 def window_size(words: int) -> int:
     """Size of the windows for an item: the largest of a fixed ladder such that
-    one of them starts and ends inside a copy of the item, wherever it begins."""
+    one of them starts and ends inside a copy of the item, wherever it begins,
+    even if the copy lacks as many first or last words as a leak may."""
+    shared = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * (words - SHINGLE + 1)
+    words = SHINGLE - 1 + math.ceil(shared - 1e-9)
     size = best = SHINGLE
     while size + window_step(size) - 1 <= words:
         best, size = size, max(size + 1, size * 5 // 4)
     return best
 
 
-def fingerprints(words: np.ndarray, size: int, step: int) -> np.ndarray:
-    """SimHash of the windows that start at every ``step``-th word."""
+def window_starts(ends: np.ndarray, size: int, step: int) -> np.ndarray:
+    """First words of the windows over joined texts that end at ``ends``: every
+    ``step``-th word of each text, and the last at which a window fits."""
+    firsts = np.concatenate([np.zeros(1, ends.dtype), ends])[:-1]
+    room = ends - firsts - size
+    counts = np.where(room >= 0, -(-room // step) + 1, 0)
+    place = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    return np.minimum(np.repeat(firsts, counts) + place * step, np.repeat(ends - size, counts))
+
+
+def _bit_sums(words: np.ndarray) -> np.ndarray:
     bits = np.unpackbits(words.view("u1").reshape(-1, 8), axis=1)
     sums = np.zeros((len(words) + 1, 64), "u2")
     np.cumsum(bits, axis=0, dtype="u2", out=sums[1:])
-    return _vote(sums, size, step)
+    return sums
 
 
-def _vote(sums: np.ndarray, size: int, step: int) -> np.ndarray:
-    if len(sums) <= size:
-        return np.zeros(0, "u8")
-    counts = sums[size::step] - sums[:-size:step]
+def _vote(sums: np.ndarray, starts: np.ndarray, size: int) -> np.ndarray:
+    """SimHash of the windows that start at the given words."""
+    counts = sums.take(starts + size, axis=0)
+    counts -= sums.take(starts, axis=0)
     return np.packbits(counts > size // 2, axis=1).view("u8").ravel()
 
 
@@ -122,7 +136,7 @@ def build_items(rows: list[tuple[int | None, str | None]]) -> Items:
     flips = np.array([0, *(1 << b for b in range(_BLOCK_BITS))], "i4")
     indexes = {}
     for size, members in by_size.items():
-        prints = [fingerprints(items[i], size, 1) for i in members]
+        prints = [_vote(_bit_sums(items[i]), np.arange(len(items[i]) - size + 1), size) for i in members]
         counts = [len(p) for p in prints]
         every = np.concatenate(prints)
         starts, windows = [], []
@@ -169,19 +183,18 @@ def similarity(a: Counter, b: Counter) -> float:
 def find_leaks(texts: list[str | None], items: Items) -> list[list[tuple[int, float, int]]]:
     """For each text the items it holds: id, best similarity and first word."""
     parts = [word_hashes(t or "") for t in texts]
-    ends = np.cumsum([len(p) for p in parts])
+    ends = np.cumsum([len(p) for p in parts], dtype="i8")
     stream = np.concatenate([*parts, np.zeros(0, "u8")])
     longest = max(items.indexes, default=0)
+    starts = {size: window_starts(ends, size, window_step(size)) for size in items.indexes}
     tried: set[tuple[int, int]] = set()
     for begin in range(0, len(stream), _SLICE):  # a slice also sees the windows that cross its end
         piece = stream[begin:begin + _SLICE + longest]
-        bits = np.unpackbits(piece.view("u1").reshape(-1, 8), axis=1)
-        sums = np.zeros((len(piece) + 1, 64), "u2")
-        np.cumsum(bits, axis=0, dtype="u2", out=sums[1:])
+        sums = _bit_sums(piece)
         for size, index in items.indexes.items():
-            step = window_step(size)
-            windows, found = near_windows(_vote(sums, size, step), index)
-            tried.update(zip((begin + windows * step - index.offsets[found]).tolist(), index.items[found].tolist()))
+            here = slice(*np.searchsorted(starts[size], (begin, begin + _SLICE)))
+            windows, found = near_windows(_vote(sums, starts[size][here] - begin, size), index)
+            tried.update(zip((starts[size][here][windows] - index.offsets[found]).tolist(), index.items[found].tolist()))
     best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
     weights = lru_cache(maxsize=None)(lambda item: shingle_weights(items.words[item]))
     for start, item in tried:
