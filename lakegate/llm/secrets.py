@@ -25,7 +25,8 @@ TRAINING_DOCUMENTS = 4_000
 LEAST_RATIO = 1.0
 REPLACEMENT = "[SECRET]"
 
-_STRING = r"[A-Za-z0-9+/_=-]{20,}"
+_STRETCH = 20
+_STRING = rf"[A-Za-z0-9+/_=-]{{{_STRETCH},}}"
 _ASSIGN = r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)"""
 _CODES = 128
 _CHUNK = 256
@@ -83,11 +84,16 @@ def train(samples: DataFrame) -> list[float]:
 
 
 def random_strings(ratios: list[float]) -> Kind:
-    """The kind of strings that the trained models take for random."""
+    """The kind of strings that the trained models take for random, as a whole or
+    in any stretch of ``_STRETCH`` characters: a path or name before a secret
+    does not hide it."""
     table = F.split(F.lit(",".join(f"{r:.3f}" for r in ratios)), ",").cast("array<double>")
-    ratio = lambda value: _bind(_pairs(value), lambda pairs: F.aggregate(
-        pairs, F.lit(0.0), lambda total, pair: total + F.get(table, pair)) / F.greatest(F.size(pairs), F.lit(1)))
-    return Kind("random", _STRING, lambda value: ratio(value) >= LEAST_RATIO)
+    ratios_of = lambda value: F.transform(_pairs(value), lambda pair: F.get(table, pair))
+    is_random = lambda scores: F.aggregate(
+        scores, F.lit(0.0), lambda total, score: total + score) / F.greatest(F.size(scores), F.lit(1)) >= LEAST_RATIO
+    starts = lambda scores: F.sequence(F.lit(1), F.greatest(F.size(scores) - _STRETCH + 2, F.lit(1)))
+    return Kind("random", _STRING, lambda value: _bind(ratios_of(value), lambda scores: is_random(scores) | F.exists(
+        starts(scores), lambda start: is_random(F.slice(scores, start, F.lit(_STRETCH - 1))))))
 
 
 def labelled_samples(documents: DataFrame) -> DataFrame:
