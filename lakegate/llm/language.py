@@ -19,6 +19,7 @@ import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.llm.caching import remembered
 from lakegate.llm.sampling import _HASH_RANGE, held_out
 from lakegate.llm.tokens import default_rank_path, load_ranks
 from lakegate.sources.tables import read_table
@@ -29,7 +30,7 @@ DOCUMENTS_PER_LANGUAGE = 1500
 #: Rounds of re-estimating the piece probabilities.
 ROUNDS = 2
 _LONGEST_PIECE = 16
-_REMEMBERED = 400_000
+_REMEMBERED = 200_000
 _ADDED = 0.1
 #: Words of up to so many bytes are scored together; longer ones need rescaling.
 _TOGETHER = 32
@@ -141,9 +142,9 @@ def _spans(length: int) -> list[tuple[int, int]]:
 class _Words(dict):
     """Rows of a table of word scores, filled as words come up."""
 
-    def __init__(self, models: Models):
+    def __init__(self, broadcast):
         super().__init__()
-        self.models = models
+        self.models = models = broadcast.value
         self.scores = np.zeros((_REMEMBERED, len(models.languages) + 1))
         self.pieces = {piece: k for k, piece in enumerate(models.pieces)}
         self.chances = np.array([*models.pieces.values(), (0.0,) * len(models.languages)])
@@ -161,41 +162,35 @@ class _Words(dict):
             sums[e] += sums[s] * self.chances[found[:, k]]
         return np.log(sums[length])
 
-    def add(self, tokens: set[str]) -> None:
-        """Score the tokens that are new."""
-        if len(self) + len(tokens) > _REMEMBERED:
+    def add(self, words: set[str]) -> None:
+        """Score the lower-case words that are new."""
+        if len(self) + len(words) > _REMEMBERED:
             self.clear()
         by_length: dict[int, list[tuple[int, bytes]]] = {}
-        for token in tokens.difference(self):
-            self[token] = row = len(self)
-            self.scores[row] = 0
-            for word in _letters(token.lower()):
-                self.scores[row, 0] += len(word)
-                by_length.setdefault(len(word.encode()) + 1, []).append((row, b" " + word.encode()))
+        for word in words.difference(self):
+            self[word] = row = len(self)
+            self.scores[row, 0] = len(word)
+            data = b" " + word.encode()
+            by_length.setdefault(len(data), []).append((row, data))
         if self.models.languages:
             for group in by_length.values():
-                np.add.at(self.scores[:, 1:], [row for row, _ in group], self._log_likelihoods([word for _, word in group]))
+                self.scores[[row for row, _ in group], 1:] = self._log_likelihoods([word for _, word in group])
 
     def text_scores(self, texts: list[str]) -> list[np.ndarray]:
         """Letters of each text and its log-likelihood in each language."""
-        split = [text.split() for text in texts]
+        split = [_letters(text.lower()) for text in texts]
         totals = [np.zeros(self.scores.shape[1]) for _ in texts]
         if sum(map(len, split)) <= _REMEMBERED:
-            parts = [[(k, tokens) for k, tokens in enumerate(split)]]
+            parts = [[(k, words) for k, words in enumerate(split)]]
         else:
-            parts = [[(k, tokens[i:i + _REMEMBERED])] for k, tokens in enumerate(split) for i in range(0, len(tokens), _REMEMBERED)]
+            parts = [[(k, words[i:i + _REMEMBERED])] for k, words in enumerate(split) for i in range(0, len(words), _REMEMBERED)]
         for part in parts:
-            self.add(set().union(*(tokens for _, tokens in part)))
-            for k, tokens in part:
-                totals[k] += self.scores[np.fromiter(map(self.__getitem__, tokens), "i4", len(tokens))].sum(0)
+            self.add(set().union(*(words for _, words in part)))
+            for k, words in part:
+                totals[k] += self.scores[np.fromiter(map(self.__getitem__, words), "i4", len(words))].sum(0)
         return totals
 
 
-@lru_cache(maxsize=1)
-def _words(models) -> _Words:
-    return _Words(models.value)
-
-
 def identify(documents: DataFrame, models: Models, text: str = "text") -> DataFrame:
     """The documents with a struct column ``language`` (lang, score), which
     replaces one of that name.
@@ -209,7 +204,7 @@ def identify(documents: DataFrame, models: Models, text: str = "text") -> DataFr
     def predict(texts: pa.Array) -> pa.Array:
         names, scores = [], []
         values = [text or "" for text in texts.to_pylist()]
-        for letters, *logs in (row for i in range(0, len(values), _TEXTS) for row in _words(known).text_scores(values[i:i + _TEXTS])):
+        for letters, *logs in (row for i in range(0, len(values), _TEXTS) for row in remembered(known, _Words).text_scores(values[i:i + _TEXTS])):
             best = int(np.argmax(logs)) if letters and logs else -1
             names.append(known.value.languages[best] if best >= 0 else UNKNOWN)
             scores.append(1 / float(np.exp(np.array(logs) - logs[best]).sum()) if best >= 0 else 0.0)

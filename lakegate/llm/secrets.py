@@ -155,6 +155,14 @@ def redact_column(text: Column, kinds: tuple[Kind, ...]) -> Column:
     return text
 
 
+def redact(documents: DataFrame, kinds: tuple[Kind, ...], text: str = "text") -> DataFrame:
+    """The documents with :func:`redact_column` applied to their text."""
+    others = [name for name in documents.columns if name != text]
+    # A one-row generator keeps later Python functions from being merged into the replacement.
+    clean = F.inline(F.array(F.struct(redact_column(F.col(text), kinds).alias(text))))
+    return documents.select(*others, clean).select(*documents.columns)
+
+
 def fit(documents: DataFrame) -> Kind:
     """The kind of random strings, trained on about ``TRAINING_DOCUMENTS`` rows."""
     rows = documents.select("doc_id", "text")

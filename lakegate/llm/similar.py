@@ -26,6 +26,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.llm.caching import remembered
 from lakegate.llm.components import connected_components
 from lakegate.llm.storing import store
 from lakegate.sources.tables import read_table
@@ -52,13 +53,14 @@ class _WordHashes(dict):
         return value
 
 
-_hashes = _WordHashes()
+def _word_hashes(_) -> _WordHashes:
+    return _WordHashes()
 
 
 def _words(text: bytes) -> np.ndarray:
     """Hashes of a text's words, split at ASCII white space, with A-Z lower-cased."""
     tokens = text.lower().split()
-    return np.fromiter(map(_hashes.__getitem__, tokens), "u8", len(tokens))
+    return np.fromiter(map(remembered(None, _word_hashes).__getitem__, tokens), "u8", len(tokens))
 
 
 def _shingles(words: np.ndarray, size: int) -> np.ndarray:

@@ -4,14 +4,15 @@ The merges of one piece run on a segment tree over its byte positions.  Each
 leaf holds the rank of the pair that starts there, the root gives the lowest
 rank and, among equals, the leftmost; a merge updates the leaves of the merged
 token and its live neighbours.  A piece of n bytes thus takes O(n log n), also
-when a text is one endless word.
+when a text is one endless word.  The trees of short pieces are kept side by
+side in arrays, so that one step merges a pair in each of them.
 """
 
 from __future__ import annotations
 
 import base64
 import os
-from functools import lru_cache
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,6 +20,7 @@ import regex
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.llm.caching import remembered
 from lakegate.sources.tables import read_table
 
 #: Split pattern that belongs to the rank files.
@@ -29,6 +31,11 @@ RANK_FILE = "byte_bpe_multi_50k.tiktoken"
 _NONE = 1 << 62
 #: Encoded pieces that a worker remembers before it starts afresh.
 _REMEMBERED = 200_000
+#: Pieces of up to so many bytes are merged together, so many at a time.
+_SHORT = 64
+_TOGETHER = 8192
+#: Texts whose new pieces are encoded together.
+_TEXTS = 256
 
 
 def load_ranks(path: str) -> dict[bytes, int]:
@@ -87,28 +94,115 @@ def encode_piece(piece: bytes, ranks: dict[bytes, int]) -> list[int]:
     return ids
 
 
+class Merges(NamedTuple):
+    """The pairs of tokens that merge, as sorted numbers, and what they give."""
+
+    pairs: np.ndarray
+    merged: np.ndarray
+    width: int
+    bytes_: np.ndarray  # tokens of the single bytes
+    byte_pairs: np.ndarray  # ranks of two bytes, or -1
+
+    def ranks(self, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+        """Rank of each pair's merged token, or -1."""
+        wanted = left * self.width + right
+        place = np.searchsorted(self.pairs, wanted)
+        return np.where(self.pairs.take(place) == wanted, self.merged.take(place), -1)
+
+
+def find_merges(ranks: dict[bytes, int]) -> Merges:
+    """All ways to put a token together from two others."""
+    width = max(ranks.values()) + 1
+    found = sorted((ranks[token[:cut]] * width + ranks[token[cut:]], rank) for token, rank in ranks.items()
+                   for cut in range(1, len(token)) if token[:cut] in ranks and token[cut:] in ranks)
+    pairs = np.array([*found, (width * width, 0)], "i8")
+    byte_pairs = np.array([[ranks.get(bytes([a, b]), -1) for b in range(256)] for a in range(256)], "i8")
+    return Merges(pairs[:, 0].copy(), pairs[:, 1].copy(), width, np.array([ranks.get(bytes([b]), -1) for b in range(256)], "i8"), byte_pairs.ravel())
+
+
+def encode_short_pieces(pieces: list[bytes], merges: Merges) -> list[bytes]:
+    """As :func:`encode_piece` for pieces of up to ``_SHORT`` bytes that are no
+    tokens themselves; the ids of each are packed as 32-bit integers."""
+    count, lengths = len(pieces), np.fromiter(map(len, pieces), "i8", len(pieces))
+    leaves = 1 << int(lengths.max() - 1).bit_length()
+    places = np.arange(leaves)
+    data = np.frombuffer(b"".join([piece.ljust(leaves, b"\0") for piece in pieces]), "u1").reshape(count, leaves)
+    # Each piece has its row in flat arrays; places after its end hold no token.
+    tokens = np.full((count, leaves + 1), -1)
+    tokens[:, :-1] = np.where(places < lengths[:, None], merges.bytes_[data], -1)
+    tokens = tokens.ravel()
+    after = np.tile(np.arange(1, leaves + 2), count)
+    before = np.tile(np.arange(-1, leaves), count)
+
+    tree = np.full((count, 2 * leaves), _NONE)
+    ranks = merges.byte_pairs.take(data[:, :-1].astype("i8") * 256 + data[:, 1:])
+    tree[:, leaves:-1] = np.where((ranks >= 0) & (places[1:] < lengths[:, None]), ranks * leaves + places[:-1], _NONE)
+    for level in range(leaves.bit_length() - 2, -1, -1):
+        below = tree[:, 2 << level:4 << level]
+        tree[:, 1 << level:2 << level] = np.minimum(below[:, ::2], below[:, 1::2])
+    tree = tree.ravel()
+
+    rows = np.flatnonzero(tree[1::2 * leaves] != _NONE)
+    while len(rows):
+        row, root = rows * (leaves + 1), rows * (2 * leaves)
+        lowest = tree.take(root + 1)
+        start, merged = lowest % leaves, lowest // leaves
+        middle = after.take(row + start)
+        end = after.take(row + middle)
+        left = before.take(row + start)
+        tokens[row + start], tokens[row + middle] = merged, -1
+        after[row + start], before[row + end] = end, start
+        # The merged token has new pairs with its neighbours on both sides.
+        left_leaf = np.where(left < 0, middle, left)
+        firsts = np.concatenate([tokens.take(row + np.maximum(left, 0)), merged])
+        seconds = np.concatenate([merged, tokens.take(row + end)])
+        ranks = np.where(seconds >= 0, merges.ranks(firsts, np.maximum(seconds, 0)), -1)
+        at = np.concatenate([left_leaf, start])
+        leaf = np.concatenate([root, root]) + leaves
+        tree[leaf + at] = np.where(ranks >= 0, ranks * leaves + at, _NONE)
+        tree[root + leaves + middle] = _NONE
+        node, root = leaves + np.concatenate([at, middle]), np.concatenate([root, root, root])
+        for _ in range(leaves.bit_length() - 1):
+            node >>= 1
+            pair = root + 2 * node
+            tree[root + node] = np.minimum(tree.take(pair), tree.take(pair + 1))
+        rows = rows[tree.take(rows * (2 * leaves) + 1) != _NONE]
+    live = tokens >= 0
+    packed = tokens[live].astype("<i4").tobytes()
+    ends = (4 * np.cumsum(live.reshape(count, -1).sum(axis=1))).tolist()
+    return [packed[a:b] for a, b in zip([0, *ends], ends)]
+
+
 class _Pieces(dict):
     """Pieces seen so far with their ids packed as 32-bit integers."""
 
-    def __init__(self, ranks: dict[bytes, int]):
+    def __init__(self, vocabulary):
         super().__init__()
-        self.ranks = ranks
+        self.ranks = vocabulary.value
+        self.merges = find_merges(self.ranks)
 
     def __missing__(self, piece: str) -> bytes:
-        if len(self) >= _REMEMBERED:
-            self.clear()
-        packed = np.array(encode_piece(piece.encode(), self.ranks), "<i4").tobytes()
-        if len(piece) <= 64:
-            self[piece] = packed
-        return packed
-
+        """Long pieces, which are not remembered."""
+        return np.array(encode_piece(piece.encode(), self.ranks), "<i4").tobytes()
 
-@lru_cache(maxsize=2)
-def _pieces(vocabulary) -> _Pieces:
-    return _Pieces(vocabulary.value)
+    def add(self, pieces: set[str]) -> None:
+        """Encode the short pieces that are new."""
+        if len(self) + len(pieces) > _REMEMBERED:
+            self.clear()
+        by_leaves: dict[int, list[tuple[str, bytes]]] = {}
+        for piece in pieces.difference(self):
+            data = piece.encode()
+            whole = self.ranks.get(data)
+            if whole is not None:
+                self[piece] = whole.to_bytes(4, "little")
+            elif len(data) <= _SHORT:
+                by_leaves.setdefault((len(data) - 1).bit_length(), []).append((piece, data))
+        for group in by_leaves.values():
+            for at in range(0, len(group), _TOGETHER):
+                names, data = zip(*group[at:at + _TOGETHER])
+                self.update(zip(names, encode_short_pieces(data, self.merges)))
 
 
-@lru_cache(maxsize=2)
 def _token_bytes(vocabulary) -> pa.Array:
     tokens = [b""] * (max(vocabulary.value.values()) + 1)
     for token, rank in vocabulary.value.items():
@@ -134,8 +228,11 @@ class Tokenizer:
         vocabulary = self._vocabulary
 
         def encode(texts: pa.Array) -> pa.Array:
-            ids_of = _pieces(vocabulary).__getitem__
-            packed = [b"".join(map(ids_of, _split(text))) for text in texts.to_pylist()]
+            known, packed = remembered(vocabulary, _Pieces), []
+            for at in range(0, len(texts), _TEXTS):
+                split = [_split(text) for text in texts.slice(at, _TEXTS).to_pylist()]
+                known.add(set().union(*split))
+                packed += [b"".join(map(known.__getitem__, pieces)) for pieces in split]
             offsets = np.cumsum([0] + [len(p) // 4 for p in packed]).astype("int32")
             ids = np.frombuffer(b"".join(packed), "<i4")
             return pa.ListArray.from_arrays(pa.array(offsets), pa.array(ids, pa.int32()))
@@ -148,7 +245,7 @@ class Tokenizer:
 
         def decode(rows: pa.Array) -> pa.Array:
             lengths = np.asarray(rows.value_lengths())
-            found = _token_bytes(vocabulary).take(rows.flatten())
+            found = remembered(vocabulary, _token_bytes).take(rows.flatten())
             ends = np.concatenate([[0], np.cumsum(lengths)])
             if found.offset or not len(found):
                 return pa.array([b"".join(found[a:b].to_pylist()) for a, b in zip(ends[:-1], ends[1:])], pa.binary())

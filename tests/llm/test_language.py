@@ -1,5 +1,6 @@
 import itertools
 import math
+from types import SimpleNamespace
 
 from lakegate.llm import language as L
 from lakegate.llm.tokens import default_rank_path
@@ -15,7 +16,7 @@ def test_forward_sum_equals_the_sum_over_all_segmentations():
         if all(p in pieces for p in parts):
             sums = [s + math.prod(pieces[p][k] for p in parts) for k, s in enumerate(sums)]
     assert all(math.isclose(a, math.log(b)) for a, b in zip(L.word_log_likelihoods(word, models), sums))
-    together = L._Words(models)._log_likelihoods([word, word[::-1]])
+    together = L._Words(SimpleNamespace(value=models))._log_likelihoods([word, word[::-1]])
     assert all(math.isclose(a, math.log(b)) for a, b in zip(together[0], sums))
     expected = L.expected_pieces(word, lambda p: pieces.get(p, (0,))[0])
     assert math.isclose(sum(len(p) * n for p, n in expected.items()), len(word))

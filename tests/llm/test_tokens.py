@@ -1,5 +1,7 @@
 import hashlib
+import random
 
+import numpy as np
 import pytest
 import tiktoken
 from hypothesis import given, settings
@@ -54,3 +56,12 @@ def test_digests_of_every_document(spark, data_root, reference):
         ids = reference.encode_ordinary(texts[r.doc_id])
         assert (r.n_tokens, r.ids_sha256, r.decoded_sha256) == (
             len(ids), sha(",".join(map(str, ids)).encode()), sha(texts[r.doc_id].encode()))
+
+
+def test_pieces_merged_together_equal_those_merged_alone(ranks):
+    rng = random.Random(2)
+    merges = T.find_merges(ranks)
+    for size in (2, 3, 8, 17, 64):
+        pieces = [bytes(rng.choices(b"abenrst \xc3\xa9\xd0\xb8\x00", k=rng.randint(2, size))) for _ in range(800)]
+        pieces = [piece for piece in pieces if piece not in ranks]
+        assert [np.frombuffer(p, "<i4").tolist() for p in T.encode_short_pieces(pieces, merges)] == [T.encode_piece(p, ranks) for p in pieces]
