@@ -12,24 +12,29 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.benchmarks import mark_leaks
 from lakegate.llm.language import UNKNOWN, fit as fit_languages, identify
-from lakegate.llm.secrets import BASE_KINDS, fit as fit_random_strings, redact_column
+from lakegate.llm.secrets import BASE_KINDS, fit as fit_random_strings, redact
 from lakegate.llm.similar import link_documents
 from lakegate.llm.storing import store
 from lakegate.llm.tokens import default_rank_path, encode_documents
 from lakegate.sources.tables import read_table
 
 
-def _whole(docs: DataFrame) -> DataFrame:
-    """The rows as one column ``row`` beside their text, so that no column of
-    theirs can clash with what an operator adds."""
-    return docs.select(F.struct("*").alias("row"), "text")
+def _beside_text(docs: DataFrame) -> DataFrame:
+    """The rows as their text beside one column ``row`` for all others, so that
+    none of those can clash with what an operator adds."""
+    return docs.select(F.struct(*(name for name in docs.columns if name != "text")).alias("row"), "text")
+
+
+def _rows_like(rows: DataFrame, docs: DataFrame) -> DataFrame:
+    """Undo :func:`_beside_text`: the columns of ``docs`` in their order."""
+    return rows.select("row.*", "text").select(*docs.columns)
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents whose language can't be told: null, empty or without a letter."""
     rank_path = default_rank_path()
     models = fit_languages(docs, rank_path)
-    return identify(_whole(docs), models).where(F.col("language.lang") != UNKNOWN).select("row.*")
+    return _rows_like(identify(_beside_text(docs), models).where(F.col("language.lang") != UNKNOWN), docs)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -44,14 +49,14 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Drop documents that hold a benchmark item."""
-    leaks = mark_leaks(_whole(docs), read_table(spark, tables_dir, "benchmark"))
-    return leaks.where(F.size("leaks") == 0).select("row.*")
+    leaks = mark_leaks(_beside_text(docs), read_table(spark, tables_dir, "benchmark"))
+    return _rows_like(leaks.where(F.size("leaks") == 0), docs)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Replace secrets in the texts; every document stays, ``n_chars`` follows."""
     kinds = (*BASE_KINDS, fit_random_strings(docs))
-    texts = docs.withColumn("text", redact_column(F.col("text"), kinds))
+    texts = redact(docs, kinds)
     return texts.withColumn("n_chars", F.length("text").cast("long")) if "n_chars" in docs.columns else texts
 
 
