@@ -40,7 +40,9 @@ _SKETCH = 4
 _BROADCAST_IDS = 1_000_000
 #: Rarer shingles kept beside each one, to tell whether a pair came up before.
 _BEFORE = 16
-_REMEMBERED = 200_000
+#: Words whose hashes a worker remembers, and texts it holds the words of.
+_REMEMBERED = 100_000
+_TEXTS = 500
 
 
 class _WordHashes(dict):
@@ -74,6 +76,13 @@ def _shingles(words: np.ndarray, size: int) -> np.ndarray:
     return mixed
 
 
+def _parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The rows a few at a time, so that a worker holds the words of few texts."""
+    for batch in batches:
+        for start in range(0, len(batch), _TEXTS):
+            yield batch.slice(start, _TEXTS)
+
+
 def _texts(batch: pa.RecordBatch) -> list[bytes]:
     return [text or b"" for text in batch["text"].cast(pa.binary()).to_pylist()]
 
@@ -90,7 +99,7 @@ def _describe(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Recor
     """Size and signature of every set; last, one row with the cells' counts."""
     counts = np.zeros(_CELLS, "i8")
     names = ["doc_id", "n", "signature", "counts"]
-    for batch in batches:
+    for batch in _parts(batches):
         words = [_words(text) for text in _texts(batch)]
         sets = [np.unique(_shingles(w, size)) for w in words]
         if words:
@@ -108,7 +117,7 @@ def prefix_length(n: int, percent: int) -> int:
 
 def _rare_first(size: int, percent: int, cells, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The rarest shingles of every set, rare ones first, and its sketch."""
-    for batch in batches:
+    for batch in _parts(batches):
         sets, prefixes, sketches = [], [], []
         for text in _texts(batch):
             words = _words(text)
@@ -126,11 +135,9 @@ def _rare_first(size: int, percent: int, cells, batches: Iterator[pa.RecordBatch
 
 
 def _full_sets(size: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for start in range(0, len(batch), 500):
-            part = batch.slice(start, 500)
-            sets = [np.unique(_shingles(_words(text), size)).view("i8") for text in _texts(part)]
-            yield pa.RecordBatch.from_arrays([part["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
+    for batch in _parts(batches):
+        sets = [np.unique(_shingles(_words(text), size)).view("i8") for text in _texts(batch)]
+        yield pa.RecordBatch.from_arrays([batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))], names=["node", "shingles"])
 
 
 def _least_shared(a: Column, b: Column, percent: int) -> Column:
