@@ -10,7 +10,7 @@ large share of all entries is never gathered into one task.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions import paths as P
@@ -207,3 +207,28 @@ def tree_totals(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame
             F.coalesce(F.sum(F.when(F.col("is_file"), F.col("size_bytes"))), F.lit(0)).cast("long").alias("total_bytes"),
         )
     )
+
+
+def _median(values: Column) -> Column:
+    """Median of an array; the mean of the middle two of an even number."""
+    ranked, n = F.array_sort(values), F.size(values)
+    middle = lambda k: F.get(ranked, F.floor(k / 2).cast("int"))
+    return (middle(n - 1) + middle(n)) / F.lit(2.0)
+
+
+def volume_anomalies(hours: DataFrame, least_days: int = 3, times: int = 5) -> DataFrame:
+    """Hours whose ``total_bytes`` is more than ``times`` the usual spread away from
+    what the same feed delivers at that hour on its other days.
+
+    ``hours`` has one row for each ``feed``, ``dt`` and ``hh``.  Usual is the median
+    of the other days, spread the median distance from it.  The calendar bounds
+    the days that are compared.
+    """
+    rows = hours.groupBy("feed", "hh").agg(F.collect_list(F.struct("dt", "total_bytes")).alias("days")).where(F.size("days") > least_days)
+    rows = rows.select("feed", "hh", "days", F.posexplode("days").alias("at", "day"))
+    others = F.concat(F.slice("days", F.lit(1), F.col("at")), F.slice("days", F.col("at") + 2, F.size("days")))
+    rows = rows.select("feed", "day.dt", "hh", "day.total_bytes", F.transform(others, lambda day: day["total_bytes"]).alias("others"))
+    rows = rows.withColumn("usual_bytes", _median(F.col("others")))
+    rows = rows.withColumn("spread_bytes", _median(F.transform("others", lambda n: F.abs(n - F.col("usual_bytes")))))
+    unusual = F.abs(F.col("total_bytes") - F.col("usual_bytes")) > times * F.col("spread_bytes")
+    return rows.where(unusual).select("feed", "dt", "hh", "total_bytes", "usual_bytes", "spread_bytes", F.size("others").cast("long").alias("n_days"))

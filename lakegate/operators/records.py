@@ -243,3 +243,23 @@ def flatten_latest(merged: DataFrame) -> DataFrame:
         "best.line_no",
         "n_versions",
     )
+
+
+def line_templates(bad: DataFrame, least_lines: int = 10, least_percent: int = 1) -> DataFrame:
+    """Quarantined lines grouped by the fields that many of them share.
+
+    Lines with the same ``reason`` and number of fields are compared.  A field
+    stays as it is if ``least_lines`` and ``least_percent`` percent of them hold
+    the same text there; others become ``<*>``.  Each group therefore has at most
+    100 / ``least_percent`` fixed texts for each field.
+    """
+    fields = F.split(F.regexp_replace("line", r"\r\z", ""), ";", -1)
+    rows = materialize(bad.select("reason", "file_path", fields.alias("fields")).withColumn("n_fields", F.size("fields")))
+    group = ["reason", "n_fields"]
+    key = lambda at, text: F.concat_ws(";", at.cast("string"), text)
+    texts = rows.select(*group, F.posexplode("fields").alias("at", "text")).groupBy(*group, "at", "text").agg(F.count(F.lit(1)).alias("n"))
+    common = texts.where(F.col("n") >= least_lines).join(rows.groupBy(*group).agg(F.count(F.lit(1)).alias("lines")), group)
+    fixed = common.where(100 * F.col("n") >= least_percent * F.col("lines")).groupBy(*group).agg(F.collect_set(key(F.col("at"), F.col("text"))).alias("fixed"))
+    shown = F.transform("fields", lambda text, at: F.when(F.array_contains("fixed", key(at, text)), text).otherwise("<*>"))
+    files = rows.join(fixed, group, "left").groupBy("reason", F.array_join(shown, ";").alias("template"), "file_path").agg(F.count(F.lit(1)).alias("n"))
+    return files.groupBy("reason", "template").agg(F.sum("n").alias("n_lines"), F.count(F.lit(1)).alias("n_files"))

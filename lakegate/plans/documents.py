@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from lakegate.functions import documents as D
 from lakegate.operators import documents as docs_ops
+from lakegate.operators.conflicts import target_conflicts
 from lakegate.session import run_dir
 from lakegate.sources.files import read_documents
 from lakegate.sources.tables import read_table, spread, stream_path
@@ -186,3 +187,8 @@ def param_docs_stream_latest(spark: SparkSession, tables_dir: str, out_dir: str
         f"{out_dir}/checkpoint",
     )
     return docs_stream.read_latest(spark, f"{out_dir}/latest")
+
+
+def target_table_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """When documents in force at once sent a landing folder to different tables."""
+    return target_conflicts(docs_ops.with_document(_docs(spark, tables_dir)))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from lakegate.operators import listing as L
 from lakegate.operators import loads
 from lakegate.operators import records as ops
+from lakegate.operators import sketches
 from lakegate.session import materialize, run_dir
 from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import landing as landing_stream
@@ -43,6 +44,20 @@ def landing_bad_lines(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ops.bad_rows(_classified(spark, tables_dir))
 
 
+def landing_bad_line_templates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Bad lines as templates of fixed and variable fields, to see which few
+    faults cause most of them."""
+    return ops.line_templates(landing_bad_lines(spark, tables_dir))
+
+
+def landing_span_key_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Distinct record keys of every span of landing days, from a table of daily
+    summaries; with the same ``out_dir``, later lines add to their days."""
+    out_dir = out_dir or run_dir(spark, "landing_key_sketches")
+    sketches.add_to_key_sketches(_typed(spark, tables_dir), out_dir)
+    return sketches.span_key_counts(spark, out_dir)
+
+
 def landing_quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Bad lines per feed, landing day and first failing rule, to follow the
     quality of deliveries over time."""

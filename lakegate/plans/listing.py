@@ -127,6 +127,13 @@ def folder_bytes_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def feed_volume_anomalies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landing hours whose volume is far from what the feed usually delivers
+    at that hour of the day."""
+    hours = folder_bytes_rollup(spark, tables_dir).where("feed is not null and dt is not null and hh is not null")
+    return L.volume_anomalies(hours.select("feed", "dt", "hh", "total_bytes"))
+
+
 def top_folders_by_entries(spark: SparkSession, tables_dir: str, top: int = 20) -> DataFrame:
     """The ``top`` hour folders with the most direct entries (a top-k report;
     each partition keeps its own top rows before the final merge)."""
