@@ -112,7 +112,7 @@ class _Index(NamedTuple):
 
 
 class Items(NamedTuple):
-    ids: list[int]
+    ids: list[list[int]]
     words: list[np.ndarray]
     indexes: dict[int, _Index]
 
@@ -122,13 +122,15 @@ def _block(prints: np.ndarray, number: int) -> np.ndarray:
 
 
 def build_items(rows: list[tuple[int | None, str | None]]) -> Items:
-    """Index of benchmark items.  Items of equal words count as the one with the
-    smallest id; items without an id or of under five words match nothing."""
-    by_words: dict[bytes, int] = {}
+    """Index of benchmark items.  Items of equal words are looked for once and
+    found together; items without an id or of under five words match nothing."""
+    by_words: dict[bytes, list[int]] = {}
     for item_id, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         words = word_hashes(text or "")
         if len(words) >= SHINGLE:
-            by_words.setdefault(words.tobytes(), item_id)
+            ids = by_words.setdefault(words.tobytes(), [])
+            if item_id not in ids[-1:]:
+                ids.append(item_id)
     items = [np.frombuffer(w, "u8") for w in by_words]
     by_size = defaultdict(list)
     for i, words in enumerate(items):
@@ -207,7 +209,7 @@ def find_leaks(texts: list[str | None], items: Items) -> list[list[tuple[int, fl
         alike = similarity(shingle_weights(window), weights(item))
         if alike >= LEAST_SIMILARITY:
             best[text][item] = max(best[text].get(item, (0.0, 0)), (alike, -(max(start, first) - first)))
-    return [sorted((items.ids[item], alike, -at) for item, (alike, at) in found.items()) for found in best]
+    return [sorted((item_id, alike, -at) for item, (alike, at) in found.items() for item_id in items.ids[item]) for found in best]
 
 
 def _leaks_of(items: DataFrame, text: Column) -> Column:
