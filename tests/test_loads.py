@@ -3,6 +3,7 @@ import time
 
 from pyspark.sql import functions as F
 
+from lakegate.functions import paths as P
 from lakegate.operators import loads
 from lakegate.operators import records as ops
 from lakegate.plans import landing as plans
@@ -110,3 +111,17 @@ def test_merge_takes_lines_added_to_a_known_file(spark, scratch_dir):
         loads.merge_latest_records(ops.good_rows(ops.classify(spark.createDataFrame(rows[:n], LINE))), scratch_dir)
     got = {r.record_key: (r.line_no, r.n_versions) for r in loads.read_merged(spark, scratch_dir).collect()}
     assert got == {"k1": (2, 2), "k2": (3, 1)}
+
+
+def test_files_that_arrive_late_keep_the_rest_of_their_hour(spark, scratch_dir):
+    # Made-up files for the test: two of one feed's hour, one of another feed's.
+    file = lambda feed, name: f"{P.DEFAULT_FS}/data/landing/{feed}/dt=2026-03-02/hh=05/{name}.csv"
+    line = lambda key: f"{key};st-1;1;2.5;2026-03-02T05:00:00"
+    files = {file("a", "1"): [line("k1"), "broken"], file("a", "2"): [line("k2")], file("b", "1"): [line("k3"), "worse"]}
+    rows = lambda path, lines: spark.createDataFrame([(path, i, text) for i, text in enumerate(lines, 1)], "file_path string, line_no int, line string")
+    target, quarantine = f"{scratch_dir}/target", f"{scratch_dir}/quarantine"
+    for path, lines in files.items():
+        loads.write_typed_load(rows(path, lines), target, quarantine)
+    loads.write_typed_load(rows(file("a", "1"), [line("k4")]), target, quarantine)
+    assert sorted(r.record_key for r in loads.read_typed(spark, target).collect()) == ["k2", "k3", "k4"]
+    assert [r.line for r in spark.read.parquet(quarantine).collect()] == ["worse"]
