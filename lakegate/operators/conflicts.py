@@ -22,7 +22,7 @@ def in_force_spans(docs: DataFrame) -> DataFrame:
     """
     since = F.unix_micros("written_at")
     rows = docs.withColumn("since", since).withColumn("_order", F.struct((-since).alias("at"), (-F.col("doc_id")).alias("id")))
-    rows = rows.withColumn("_version", F.col("_order")).withColumn("_bucket", -F.floor(since / 60_000_000))
+    rows = rows.withColumn("_version", F.col("_order")).withColumn("_bucket", -F.floor(since / _DAY))
     return max_before(rows, ["path"], "_bucket", "_order", "_version", "_next").withColumn("until", -F.col("_next.at")).drop("_order", "_version", "_bucket", "_next")
 
 
