@@ -27,3 +27,20 @@ def test_alerts_are_raised_by_the_clock_and_cleared_once(spark, scratch_dir):
             markers.run_alerts(spark, watch, (source, entries.schema), out)
         seen.append(sorted((r.folder[-2:], r.alert_at, r.cleared_at) for r in markers.read_alerts(spark, out).collect()))
     assert seen == [[("01", at(2), None)], [("01", at(2), at(2.6))], [("01", at(2), at(2.6)), ("02", at(3), None)]]
+
+
+def test_waits_end_when_the_folder_is_complete_or_after_a_day(spark, scratch_dir):
+    # Made-up requests for the test; each run reads the folder of the hour it was requested in.
+    path, body = "hdfs://conf/x.conf", '{"ingest": {"LANDING_FOLDER": "/data/landing/x"}}'
+    docs = spark.createDataFrame([(1, path, at(-1), body)], "doc_id long, path string, written_at timestamp, body string")
+    requests = [(k, f"r{k}", 1, [path, "ingest"], at(hours)) for k, hours in enumerate([0.5, 1.5, 2.5, 3.5])]
+    requests = spark.createDataFrame([*requests, (9, "r9", 1, None, at(1))], "request_id long, run_key string, attempt int, args array<string>, requested_at timestamp")
+    marks = [("00", 0.25), ("01", 20), ("01", 21), ("02", 26.6)]
+    entries = spark.createDataFrame([(f"{FOLDER}{hh}/_SUCCESS", 1, at(hours), False, at(hours)) for hh, hours in marks], ENTRY)
+    sources = {name: (f"{scratch_dir}/{name}", rows.schema) for name, rows in (("requests", requests), ("entries", entries))}
+    for last, early in ((False, "< '2026-03-02 12:00'"), (True, ">= '2026-03-02 12:00'")):
+        requests.where(f"requested_at {early}").write.mode("append").parquet(sources["requests"][0])
+        entries.where(f"modified_at {early}").write.mode("append").parquet(sources["entries"][0])
+        markers.run_waits(spark, sources["requests"], sources["entries"], docs, f"{scratch_dir}/out", ended=last)
+    got = sorted((r.request_id, r.outcome, r.marker_at) for r in markers.read_waits(spark, f"{scratch_dir}/out").collect())
+    assert got == [(0, "ready", at(0.25)), (1, "waited", at(20)), (2, "timed_out", None), (3, "timed_out", None)]
