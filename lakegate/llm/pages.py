@@ -7,6 +7,11 @@ around the whole page.  What is not in a marked part falls into blocks, which
 two passes label.  The first looks at each block
 alone: its length, its share of stop words and its share of linked text.  The
 second gives the blocks that stayed open the label of the nearest decided one.
+Stop words are listed for some languages only; they speak for a block, and their
+absence leaves it open or, in another script, is no sign at all.
+
+Null and empty pages give the empty text, and equal pages equal texts.  Reader
+comments without a telling tag or name can't be told from the article.
 """
 
 from __future__ import annotations
@@ -26,8 +31,8 @@ GOOD, BAD, OPEN = "good", "bad", "open"
 
 #: Blocks of fewer characters say too little on their own.
 SHORT = 70
-#: Shares of stop words from which a block counts as prose, or may do so.
-PROSE_STOPS, SOME_STOPS = 0.15, 0.05
+#: Share of stop words from which a block counts as prose.
+PROSE_STOPS = 0.15
 #: Share of linked characters above which a block is a list of links.
 MOSTLY_LINKS = 0.5
 
@@ -44,17 +49,25 @@ _SIDE_WORDS = frozenset(
     "sidebar menu nav navbar navigation breadcrumb breadcrumbs pagination pager comment comments reply replies disqus share sharing social related "
     "recommended newsletter subscribe subscription signup login search footer popup modal overlay toolbar masthead widget copyright contentinfo complementary".split())
 _MAIN_TAGS = frozenset(("article", "main"))
+_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _WORDS = re.compile(r"[a-z]+")
 _RAW_END = re.compile(r"</(?:title|textarea)", re.I)
 _EMPTY_COMMENT, _COMMENT_END = re.compile(r"-?>"), re.compile(r"--!?>")
 _TORN_TAG = re.compile(r"<[a-zA-Z/!?][^<>]*\Z")
 _STOPS = frozenset(STOP_WORDS)
+#: Letters of scripts in which no stop words are listed.
+_OTHER_SCRIPT = re.compile(r"[^\W\d_\u0000-\u024f]")
+_COOKIES = re.compile(r"\bcookies\b", re.I)
 
 
 class Block(NamedTuple):
+    """A block's text, its linked characters, the part number of the article or
+    main element around it (0: none), and the name of its own element."""
+
     text: str
     linked: int
-    in_main: bool
+    main: int
+    tag: str
 
 
 class _Part(NamedTuple):
@@ -63,17 +76,19 @@ class _Part(NamedTuple):
     parent: int
     mark: int
     is_main: bool
-    in_main: bool
+    main: int
 
 
 class _Piece(NamedTuple):
     text: str
     part: int
     linked: bool
+    tag: str
 
 
-#: Marks of a part: none, a hint, or its very name.
-_PLAIN, _HINTED, _NAMED = range(3)
+#: Marks of a part: none, a hint, its very name, or the anchor of a heading, which
+#: may just as well be a subject of the article.
+_PLAIN, _HINTED, _NAMED, _ANCHORED = range(4)
 _UNSEEN = -1
 
 
@@ -81,6 +96,9 @@ def _mark(tag: str, attrs: list[tuple[str, str | None]], in_main: bool) -> int:
     """How clearly an element's tag and names say that it is beside the article."""
     if tag in ("html", "body") or tag in _MAIN_TAGS:
         return _PLAIN
+    if tag in _HEADINGS:
+        mark = _mark("", [(k, v) for k, v in attrs if k != "id"], in_main)
+        return mark or (_ANCHORED if _mark("", attrs, in_main) else _PLAIN)
     names = " ".join(v for k, v in attrs if v and k in ("class", "id", "role")).lower()
     if tag in _SIDE_TAGS or not _SIDE_WORDS.isdisjoint(names.split()):
         return _NAMED
@@ -100,7 +118,7 @@ class _BlockParser(HTMLParser):
         super().__init__(convert_charrefs=True)
         # Markup means nothing in these; one that is never closed is read as markup.
         self.CDATA_CONTENT_ELEMENTS = ("script", "style", *{end[2:].lower() for end in _RAW_END.findall(html)})
-        self.parts = [_Part(0, _PLAIN, False, False)]
+        self.parts = [_Part(0, _PLAIN, False, 0)]
         self.blocks: list[list[_Piece]] = []
         self._open: list[tuple[str, int]] = []  # tag, part
         self._pieces: list[_Piece] = []
@@ -110,7 +128,7 @@ class _BlockParser(HTMLParser):
         return self._open[-1][1] if self._open else 0
 
     def _end_block(self) -> None:
-        if self._pieces:
+        if not all(piece.text.isspace() for piece in self._pieces):
             self.blocks.append(self._pieces)
         self._pieces = []
 
@@ -141,10 +159,10 @@ class _BlockParser(HTMLParser):
         if tag in _UNSEEN_TAGS:
             part = _UNSEEN
         elif part != _UNSEEN:
-            in_main, is_main = self.parts[part].in_main, tag in _MAIN_TAGS
-            mark = _mark(tag, attrs, in_main)
+            main, is_main = self.parts[part].main, tag in _MAIN_TAGS
+            mark = _mark(tag, attrs, main > 0)
             if mark or is_main:
-                self.parts.append(_Part(part, mark, is_main, in_main or is_main))
+                self.parts.append(_Part(part, mark, is_main, len(self.parts) if is_main else main))
                 part = len(self.parts) - 1
         if tag not in _INLINE or part != self._part():
             self._open.append((tag, part))
@@ -168,7 +186,8 @@ class _BlockParser(HTMLParser):
 
     def handle_data(self, data):
         if self._part() != _UNSEEN:
-            self._pieces.append(_Piece(data, self._part(), self._links > 0))
+            tag = next((tag for tag, _ in reversed(self._open) if tag not in _INLINE), "")
+            self._pieces.append(_Piece(data, self._part(), self._links > 0, tag))
 
     def close(self):
         super().close()
@@ -177,7 +196,8 @@ class _BlockParser(HTMLParser):
 
 def _block(pieces: list[_Piece], parts: list[_Part]) -> Block | None:
     text = " ".join("".join(p.text for p in pieces).split())
-    return Block(text, sum(len(p.text) for p in pieces if p.linked), parts[pieces[0].part].in_main) if text else None
+    linked = sum(len(p.text) for p in pieces if p.linked)
+    return Block(text, linked, parts[pieces[0].part].main, pieces[0].tag) if text else None
 
 
 def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
@@ -186,13 +206,14 @@ def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
     A marked part is, with these exceptions: a hinted one that holds an article
     or main element; a named one whose articles outweigh those outside all
     marks; and one with more prose than all that is kept without it, if it is
-    hinted or no article has text outside the marks.
+    hinted or no article has text outside the marks.  A heading with a telling
+    anchor goes if a part beside the text follows it.
     """
     prose, articles = [0] * len(parts), [0] * len(parts)
     for pieces in blocks:
         block = _block(pieces, parts)
         label = judge_alone(block) if block else BAD
-        if label == GOOD or label == OPEN and block.in_main:
+        if label == GOOD or label == OPEN and block.main:
             for piece in pieces:
                 prose[piece.part] += len(piece.text)
     own, holds_main = list(prose), [part.is_main for part in parts]
@@ -207,7 +228,7 @@ def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
     for i, part in enumerate(parts):
         nearest[i] = i if marked[i] else nearest[part.parent]
         bare[nearest[i]] += own[i]
-    in_articles = sum(own[i] for i, part in enumerate(parts) if part.in_main and not nearest[i])
+    in_articles = sum(own[i] for i, part in enumerate(parts) if part.main and not nearest[i])
     kept = bare[0]
     for i in sorted((i for i in range(len(parts)) if marked[i]), key=lambda i: -prose[i]):
         if marked[nearest[parts[i].parent]]:
@@ -217,6 +238,9 @@ def _beside(parts: list[_Part], blocks: list[list[_Piece]]) -> list[bool]:
             kept += bare[i]
     for i, part in enumerate(parts):
         marked[i] |= marked[part.parent]
+    for pieces, following in zip(blocks, blocks[1:]):
+        if parts[pieces[0].part].mark == _ANCHORED and marked[following[0].part]:
+            marked[pieces[0].part] = True
     return marked
 
 
@@ -238,9 +262,8 @@ def judge_alone(block: Block) -> str:
         return BAD
     if len(block.text) < SHORT:
         return OPEN
-    if stops >= PROSE_STOPS:
-        return GOOD
-    return OPEN if stops >= SOME_STOPS or block.in_main else BAD
+    other_script = len(_OTHER_SCRIPT.findall(block.text)) > len(block.text) / 2
+    return GOOD if stops >= PROSE_STOPS or other_script else OPEN
 
 
 def judge_by_neighbours(labels: list[str]) -> list[str]:
@@ -257,6 +280,36 @@ def judge_by_neighbours(labels: list[str]) -> list[str]:
     return [GOOD if label == OPEN else label for label in result]
 
 
+def _is_cookie_notice(blocks: list[Block], i: int) -> bool:
+    """Whether block ``i`` opens or ends the page outside any article and is the
+    only one to speak of cookies."""
+    if i not in (0, len(blocks) - 1) or len(blocks) == 1 or blocks[i].main or not _COOKIES.search(blocks[i].text):
+        return False
+    return sum(bool(_COOKIES.search(block.text)) for block in blocks) == 1
+
+
+def _judge_all_alone(blocks: list[Block]) -> list[str]:
+    """First pass over a page, with what only the page as a whole can tell.
+
+    In an article, a linked heading stays if text follows it, and a linked
+    paragraph if text stands next to it.  Where no block reads as prose, the
+    page's language has no listed stop words, and length alone decides.
+    """
+    alone = [BAD if _is_cookie_notice(blocks, i) else judge_alone(block) for i, block in enumerate(blocks)]
+    if GOOD not in alone:
+        alone = [GOOD if label == OPEN and len(block.text) >= SHORT else label for block, label in zip(blocks, alone)]
+
+    def is_text(i: int, main: int) -> bool:
+        return 0 <= i < len(blocks) and blocks[i].main == main and alone[i] != BAD
+
+    def stays(i: int, block: Block) -> bool:
+        if not block.main or block.tag != "p" and block.tag not in _HEADINGS:
+            return False
+        return is_text(i + 1, block.main) or block.tag == "p" and is_text(i - 1, block.main)
+
+    return [GOOD if label == BAD and stays(i, block) else label for i, (block, label) in enumerate(zip(blocks, alone))]
+
+
 def main_text(html: str | None) -> str:
     """Article text of a page, its blocks joined by spaces; empty if none.
 
@@ -264,9 +317,9 @@ def main_text(html: str | None) -> str:
     elements only, so that a list of links before them can't outvote them.
     """
     blocks = page_blocks(html or "")
-    alone = [judge_alone(b) for b in blocks]
-    in_main = iter(judge_by_neighbours([label for b, label in zip(blocks, alone) if b.in_main]))
-    labels = [next(in_main) if b.in_main else label for b, label in zip(blocks, judge_by_neighbours(alone))]
+    alone = _judge_all_alone(blocks)
+    in_main = iter(judge_by_neighbours([label for b, label in zip(blocks, alone) if b.main]))
+    labels = [next(in_main) if b.main else label for b, label in zip(blocks, judge_by_neighbours(alone))]
     return " ".join(b.text for b, label in zip(blocks, labels) if label == GOOD)
 
 

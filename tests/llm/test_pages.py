@@ -39,6 +39,41 @@ def test_a_story_outside_the_article_elements_is_kept():
     assert main_text(f"<ul>{links}</ul><article><h1>Headline</h1><p>By me</p><p>{PROSE}</p></article>") == f"Headline By me {PROSE}"
 
 
+def test_linked_text_of_an_article_is_kept():
+    related = '<h3><a href="/1">Other headline</a></h3><h3><a href="/2">Another headline</a></h3>'
+    page = f'<article><h1><a href="/">Headline</a></h1><p>{PROSE}</p><p><a href="/r">Full report</a></p><p>{PROSE}</p>{related}</article>'
+    assert main_text(page) == f"Headline {PROSE} Full report {PROSE}"
+
+
+def test_anchors_of_headings_are_no_marks():
+    for anchor in ("menu", "search", "comments"):
+        assert main_text(f'<article><p>{PROSE}</p><h2 id="{anchor}">Part two</h2><p>{PROSE}</p></article>') == f"{PROSE} Part two {PROSE}"
+    replies = f'<h2 id="comments">2 comments</h2> <ol class="comments"><li>{PROSE}</ol>'
+    assert main_text(f"<article><p>{PROSE}</p>{replies}</article>") == PROSE
+
+
+def test_languages_without_listed_stop_words():
+    links = "".join(f'<li><a href="/{i}">{i}</a></li>' for i in range(9))
+    for text in (
+        "Река течёт через старый город, и люди долины рассказывают о ней столько, сколько кто-либо помнит.",
+        "Rzeka płynie przez stare miasto, a ludzie doliny opowiadają o niej tak długo, jak ktokolwiek pamięta.",
+    ):
+        assert main_text(f"<body><ul>{links}</ul><div>{text}</div><ul>{links}</ul></body>") == text
+
+
+def test_a_list_of_names_between_paragraphs_is_kept():
+    names = "Anna Berg, Boris Celan, Clara Duval, David Ernst, Emma Fischer, Felix Gomez, Greta Hansen, Hugo Ibarra."
+    assert main_text(f"<div><p>{PROSE}</p><p>{names}</p><p>{PROSE}</p></div>") == f"{PROSE} {names} {PROSE}"
+
+
+def test_a_cookie_notice_without_a_telling_name_is_left_out():
+    notice = "We use cookies to give you the best of the site and to see how it is used by all of you."
+    for page in (f"<div>{notice}</div><div><p>{PROSE}</p></div>", f"<div><p>{PROSE}</p></div><div>{notice}</div>"):
+        assert main_text(page) == PROSE
+    recipe = "Let the cookies cool on a rack and keep them in a tin for as long as you can resist them."
+    assert main_text(f"<h1>Cookies</h1><p>{PROSE}</p><p>{recipe}</p>") == f"Cookies {PROSE} {recipe}"
+
+
 def test_broken_and_odd_pages():
     assert [main_text(h) for h in (None, "", "plain words", "<p>a<", "<p>a <b>b</p", "<article><p>x &am", "<p>x<!-- open <p>y", "</div></p>z", "<nav>only")] == [
         "", "", "plain words", "a<", "a b", "x &am", "x", "z", ""]
