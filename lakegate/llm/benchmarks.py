@@ -25,6 +25,7 @@ import xxhash
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.llm.storing import store
 from lakegate.sources.tables import read_table
 
 SHINGLE = 5
@@ -67,7 +68,10 @@ def window_step(size: int) -> int:
 def window_size(words: int) -> int:
     """Size of the windows for an item: the largest of a fixed ladder such that
     one of them starts and ends inside a copy of the item, wherever it begins,
-    even if the copy lacks as many first or last words as a leak may."""
+    even if the copy lacks as many first or last words as a leak may.  An item of
+    under five words is its own window."""
+    if words < SHINGLE:
+        return words
     shared = 2 * LEAST_SIMILARITY / (1 + LEAST_SIMILARITY) * (words - SHINGLE + 1)
     words = SHINGLE - 1 + math.ceil(shared - 1e-9)
     size = best = SHINGLE
@@ -123,11 +127,11 @@ def _block(prints: np.ndarray, number: int) -> np.ndarray:
 
 def build_items(rows: list[tuple[int | None, str | None]]) -> Items:
     """Index of benchmark items.  Items of equal words are looked for once and
-    found together; items without an id or of under five words match nothing."""
+    found together; items without an id or without words match nothing."""
     by_words: dict[bytes, list[int]] = {}
     for item_id, text in sorted((r for r in rows if r[0] is not None), key=lambda r: r[0]):
         words = word_hashes(text or "")
-        if len(words) >= SHINGLE:
+        if len(words):
             ids = by_words.setdefault(words.tobytes(), [])
             if item_id not in ids[-1:]:
                 ids.append(item_id)
@@ -170,10 +174,10 @@ def near_windows(prints: np.ndarray, index: _Index) -> tuple[np.ndarray, np.ndar
     return np.concatenate(left), np.concatenate(right)
 
 
-def shingle_weights(words: np.ndarray) -> Counter:
-    """Five-word shingles with the number of times they occur."""
+def shingle_weights(words: np.ndarray, size: int = SHINGLE) -> Counter:
+    """Shingles of ``size`` words with the number of times they occur."""
     values = words.tolist()
-    return Counter(zip(*(values[k:] for k in range(SHINGLE))))
+    return Counter(zip(*(values[k:] for k in range(size))))
 
 
 def similarity(a: Counter, b: Counter) -> float:
@@ -198,7 +202,8 @@ def find_leaks(texts: list[str | None], items: Items) -> list[list[tuple[int, fl
             windows, found = near_windows(_vote(sums, starts[size][here] - begin, size), index)
             tried.update(zip((starts[size][here][windows] - index.offsets[found]).tolist(), index.items[found].tolist()))
     best: list[dict[int, tuple[float, int]]] = [{} for _ in texts]
-    weights = lru_cache(maxsize=None)(lambda item: shingle_weights(items.words[item]))
+    shingle = lambda item: min(SHINGLE, len(items.words[item]))
+    weights = lru_cache(maxsize=None)(lambda item: shingle_weights(items.words[item], shingle(item)))
     for start, item in tried:
         middle = start + len(items.words[item]) // 2
         text = int(np.searchsorted(ends, middle, "right"))
@@ -206,7 +211,7 @@ def find_leaks(texts: list[str | None], items: Items) -> list[list[tuple[int, fl
             continue
         first = int(ends[text]) - len(parts[text])
         window = stream[max(start, first):min(start + len(items.words[item]), int(ends[text]))]
-        alike = similarity(shingle_weights(window), weights(item))
+        alike = similarity(shingle_weights(window, shingle(item)), weights(item))
         if alike >= LEAST_SIMILARITY:
             best[text][item] = max(best[text].get(item, (0.0, 0)), (alike, -(max(start, first) - first)))
     return [sorted((item_id, alike, -at) for item, (alike, at) in found.items() for item_id in items.ids[item]) for found in best]
@@ -229,14 +234,23 @@ def mark_leaks(documents: DataFrame, benchmark: DataFrame, text: str = "text") -
     word), which replaces one of that name; empty for clean, null and empty texts.
 
     An item counts when a window of its length shares at least
-    ``LEAST_SIMILARITY`` of the weight of five-word shingles with it.  The
-    index of ``ITEMS_PER_PASS`` items is broadcast at a time; a larger benchmark
-    is looked for in several parts.
+    ``LEAST_SIMILARITY`` of the weight of five-word shingles with it; an item of
+    fewer words counts wherever they stand in a row.  The index of about
+    ``ITEMS_PER_PASS`` items is broadcast at a time.  A larger benchmark is looked
+    for in several passes, each stored before the next, so that no task holds
+    more than one index.
     """
-    items = benchmark.select(F.col("item_id").cast("long"), "text")
+    items = benchmark.select(F.col("item_id").cast("long"), "text").distinct()
     passes = max(1, -(-items.count() // ITEMS_PER_PASS))
-    parts = (items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number) for number in range(passes))
-    return documents.withColumn("leaks", F.concat(*(_leaks_of(part, F.col(text)) for part in parts)))
+    marked = documents
+    for number in range(passes):
+        part = items.where(F.pmod(F.xxhash64("text"), F.lit(passes)) == number)
+        leaks = _leaks_of(part, F.col(text))
+        if number:
+            marked = store(marked, "leaks")
+            leaks = F.array_sort(F.concat("leaks", leaks))
+        marked = marked.withColumn("leaks", leaks)
+    return marked
 
 
 def document_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
