@@ -25,6 +25,9 @@ _BOM = "\ufeff"
 _QTY = r"^[+-]?[0-9]+$"
 _AMOUNT = r"^[+-]?[0-9]+(\.[0-9]+)?$"
 _EVENT_TIME = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}$"
+#: Other spellings of the two, with the parts that the declared form keeps.
+_COMMA_AMOUNT = r"^([+-]?[0-9]+),([0-9]+)$"
+_LOOSE_EVENT_TIME = r"^([0-9]{4}-[0-9]{2}-[0-9]{2})[T ]([0-9]{2}:[0-9]{2}:[0-9]{2})(?:\.[0-9]+)?Z?$"
 _PATH_HOUR = r"/dt=([0-9]{4}-[0-9]{2}-[0-9]{2})/hh=([0-9]{2})/"
 
 
@@ -106,6 +109,20 @@ def classify_line(line: Column) -> Column:
     )
 
 
+def in_declared_formats(line: Column) -> Column:
+    """The line with its amount and event time in the declared formats.
+
+    Accepts a comma as decimal sign, and event times with a space in place of
+    ``T``, a final ``Z`` or fractions of a second, which are dropped.  What is in
+    none of these forms stays, as do lines of another number of fields.
+    """
+    fields = F.split(drop_carriage_return(line), ";", -1)
+    key, site, qty, amount, event_time = (strip_ws(F.try_element_at(fields, F.lit(i + 1))) for i in range(len(FIELDS)))
+    amount = F.regexp_replace(amount, _COMMA_AMOUNT, "$1.$2")
+    event_time = F.regexp_replace(event_time, _LOOSE_EVENT_TIME, "$1T$2")
+    return F.when(F.size(fields) == len(FIELDS), F.concat_ws(";", key, site, qty, amount, event_time)).otherwise(line)
+
+
 def path_dt(path: Column) -> Column:
     """Landing day from the ``/dt=YYYY-MM-DD/hh=HH/`` part of a file path."""
     return F.try_to_date(F.regexp_extract(path, _PATH_HOUR, 1), "yyyy-MM-dd")

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakegate.functions import documents as D
+from lakegate.functions import paths as P
 from lakegate.operators.ordering import max_before, time_bucket
 from lakegate.session import materialize
 
@@ -57,6 +58,26 @@ def accepted_documents(docs: DataFrame) -> DataFrame:
     return document_intake(docs).where("accepted")
 
 
+def target_tables(docs: DataFrame) -> DataFrame:
+    """For each landing folder that current documents name, the target table of
+    the latest of them, as ``landing_folder``, ``doc_id`` and ``target_table``."""
+    current = docs.join(latest_accepted(docs).select("path", "doc_id", "written_at"), ["path", "doc_id", "written_at"], "left_semi")
+    doc = F.col("doc")
+    named = with_document(current).select(
+        "written_at",
+        "doc_id",
+        P.normalize_folder(D.extract_param(doc, "LANDING_FOLDER", INGEST)).alias("landing_folder"),
+        D.extract_param(doc, "TARGET_TABLE", INGEST).alias("target_table"),
+    )
+    latest = F.max(F.struct("written_at", "doc_id", "target_table")).alias("latest")
+    return (
+        named.where(~F.col("target_table").isin(D.MISS, ""))
+        .groupBy("landing_folder")
+        .agg(latest)
+        .select("landing_folder", "latest.doc_id", "latest.target_table")
+    )
+
+
 def latest_accepted(docs: DataFrame) -> DataFrame:
     """The current accepted version of every path and its version count.
 

@@ -7,6 +7,7 @@ import datetime as _dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakegate.operators import compaction
 from lakegate.operators import listing as L
 from lakegate.operators import loads
 from lakegate.operators import records as ops
@@ -138,6 +139,42 @@ def landing_partition_reload(spark: SparkSession, tables_dir: str, day: _dt.date
     return loads.read_typed(spark, target)
 
 
+def landing_quarantine_replay(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Load the typed table, then repair the quarantined lines that only use
+    another number or date format: they move to the table, and the result lists
+    them with the reason they were held for."""
+    out_dir = out_dir or run_dir(spark, "landing_quarantine_replay")
+    target, quarantine = f"{out_dir}/target", f"{out_dir}/quarantine"
+    loads.write_typed_load(_lines(spark, tables_dir), target, quarantine)
+    return loads.replay_quarantine(spark, target, quarantine)
+
+
+#: Loads in which the compaction job builds its table.
+COMPACTED_LOADS = 5
+
+
+def landing_table_compaction(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Build the typed table in several loads, each of which leaves small files
+    in every hour, then rewrite each hour into as few as it needs.
+
+    Reports every hour's rows and total quantity as the compacted table holds
+    them, and its data files before and after.
+    """
+    out_dir = out_dir or run_dir(spark, "landing_table_compaction")
+    target, columns = f"{out_dir}/target", loads.PARTITION_COLUMNS
+    lines = _lines(spark, tables_dir)
+    for number in range(COMPACTED_LOADS):
+        loads.append_new_files(lines.where(F.pmod(F.xxhash64("file_path"), F.lit(COMPACTED_LOADS)) == number), target)
+    table = loads.read_typed(spark, target)
+    before = materialize(compaction.partition_files(table, columns).select(*columns, F.col("n_files").alias("n_files_before")))
+    compaction.compact_table(table, columns, target)
+
+    table = loads.read_typed(spark, target)
+    rows = table.groupBy(*columns).agg(F.count(F.lit(1)).alias("n_rows"), F.sum("qty").alias("total_qty"))
+    after = compaction.partition_files(table, columns).select(*columns, F.col("n_files").alias("n_files_after"))
+    return rows.join(before, columns).join(after, columns)
+
+
 def _stream_load(spark: SparkSession, tables_dir: str, out_dir: str, runs: int) -> DataFrame:
     source = stream_path(tables_dir, "landing_lines")
     schema = read_table(spark, tables_dir, "landing_lines").schema
