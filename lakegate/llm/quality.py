@@ -56,7 +56,8 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
     that name: counts of words, symbols, repeated lines and repeated words,
     and the ratios that rules bound.  A null text counts as empty; ratios of
     a text without words are 0.  The stop-word ratio counts one more than the
-    text has, so that a short text can do without.
+    text has, so that a short text can do without; it is null for a text mostly in
+    other than Latin letters, in which no stop words are listed.
 
     ``n_repeat_words`` counts the words inside five-word windows that occur
     twice or more in the text.  The windows are compared by a 64-bit hash;
@@ -91,6 +92,7 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
     symbols = F.length("body") - F.length(F.translate("body", _SYMBOLS, ""))
     stops = F.size(F.filter("words", lambda word: F.lower(word).isin(*STOP_WORDS)))
     letters = F.length(F.regexp_replace("body", r"[^\p{Lu}]+", ""))
+    beyond_ascii = F.octet_length("body") - F.length("body")  # bytes: about one a letter or more in other scripts
     rows = rows.select(
         "row",
         n_words.cast("long").alias("n_words"),
@@ -98,7 +100,7 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
         symbols.cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         F.coalesce(covered, F.lit(0)).cast("long").alias("n_repeat_words"),
-        F.size("lines").alias("n_lines"), (stops + 1).alias("n_stop_words"), letters.alias("n_capitals"),
+        F.size("lines").alias("n_lines"), (stops + 1).alias("n_stop_words"), letters.alias("n_capitals"), beyond_ascii.alias("beyond_ascii"),
     )
 
     part = lambda a, b: F.when(F.col(b) > 0, F.col(a) / F.col(b)).otherwise(0.0)
@@ -107,7 +109,7 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
         part("n_repeat_words", "n_words").alias("repeat_word_ratio"),
         part("word_chars", "n_words").alias("mean_word_chars"),
         part("n_symbols", "n_words").alias("symbol_word_ratio"),
-        part("n_stop_words", "n_words").alias("stop_word_ratio"),
+        F.when(F.col("beyond_ascii") * 2 <= F.col("word_chars"), part("n_stop_words", "n_words")).alias("stop_word_ratio"),
         part("n_dup_lines", "n_lines").alias("duplicate_line_ratio"),
         part("n_capitals", "word_chars").alias("shout_ratio"),
     )
@@ -118,14 +120,15 @@ def text_figures(documents: DataFrame, text: str = "text") -> DataFrame:
 
 
 def compile_rules(rules: tuple[Rule, ...], figures: str = "figures") -> Column:
-    """One boolean column that is true when every rule holds."""
+    """One boolean column that is true when every rule holds; a figure that is
+    null breaks none."""
     passed = F.lit(True)
     for rule in rules:
         value = F.col(figures)[rule.figure]
         if rule.least is not None:
-            passed = passed & (value >= rule.least)
+            passed = passed & F.coalesce(value >= rule.least, F.lit(True))
         if rule.most is not None:
-            passed = passed & (value <= rule.most)
+            passed = passed & F.coalesce(value <= rule.most, F.lit(True))
     return passed
 
 

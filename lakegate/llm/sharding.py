@@ -87,13 +87,14 @@ def shard_rows(rows: DataFrame, shards: int, seed: int = 1) -> DataFrame:
     """Every row with its ``shard`` and ``slot`` in a shuffle of all rows.
 
     Shards differ by one row at most and slots are gapless.  Null values and
-    repeated rows are numbered like others; an empty table stays empty.  The
-    two columns must not exist yet.
+    repeated rows are numbered like others; an empty table stays empty.  The two
+    columns replace any of their names.
     """
-    numbered, total = number_rows(rows, "_place")
-    places = permute(numbered, "_place", total, seed)
-    return places.select(*rows.columns, (F.col("_place") % shards).cast("int").alias("shard"),
-                         F.floor(F.col("_place") / shards).cast("long").alias("slot"))
+    kept = [F.col(name) for name in rows.columns if name not in ("shard", "slot")]
+    numbered, total = number_rows(rows.select(F.struct(*kept).alias("row")), "place")
+    places = permute(numbered, "place", total, seed)
+    return places.select("row.*", (F.col("place") % shards).cast("int").alias("shard"),
+                         F.floor(F.col("place") / shards).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, tables_dir: str, shards: int = 24) -> DataFrame:

@@ -33,6 +33,13 @@ def test_repeated_rows_nulls_and_empty_tables(spark):
     assert shard_rows(rows.limit(0), 7).count() == 0
 
 
+def test_columns_of_clashing_names(spark):
+    rows = spark.createDataFrame([(i, "old", "kept", i % 3) for i in range(20)], "slot long, shard string, _place string, place int")
+    got = shard_rows(rows, 3)
+    assert got.columns == ["_place", "place", "shard", "slot"]
+    check_layout(got.collect(), 3)
+
+
 def test_same_result_whatever_the_partitions(spark):
     rows = spark.range(500)
     assert set(shard_rows(rows.repartition(3), 5).collect()) == set(shard_rows(rows.repartition(8), 5).collect())
