@@ -181,7 +181,8 @@ def _still_apart(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> t
     before = F.slice("prefix", F.greatest(F.col("at") - _BEFORE, F.lit(0)) + 1, F.least("at", F.lit(_BEFORE)))
     grouped = store(grouped.join(sketches, "node").withColumn("before", before).drop("prefix"), "grouped")
     lead = grouped.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part"))["part"].alias("lead"))
-    return grouped.join(lead, "shingle").where("part <> lead").drop("lead"), grouped
+    # Stored, so that what follows combines a frequent shingle's entries before it shuffles them.
+    return store(grouped.join(lead, "shingle").where("part <> lead").drop("lead"), "apart"), grouped
 
 
 def _untried(both: DataFrame, tried: DataFrame, percent: int) -> DataFrame:
