@@ -38,13 +38,17 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, tables_dir: str)
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near-duplicates.
+    """Keep one row of each group of near-duplicates, that with the smallest id.
 
-    Documents without an id stay, as do rows that repeat a kept id.
+    Rows are numbered before they are linked, so a text loaded twice under one
+    id, or without an id, is a copy like any other.
     """
-    groups = link_documents(docs)
-    copies = groups.where("component_id <> doc_id").select(F.col("doc_id").alias("_copy")).distinct()
-    return docs.join(copies, F.col("doc_id") == F.col("_copy"), "left_anti")
+    rows = store(_beside_text(docs).withColumn("doc_id", F.monotonically_increasing_id()), "rows")
+    place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "doc_id")
+    groups = store(link_documents(rows).join(rows.select("doc_id", place.alias("place")), "doc_id"), "row_groups")
+    first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
+    copies = groups.join(first, "component_id").where("place <> first").select("doc_id")
+    return _rows_like(rows.join(copies, "doc_id", "left_anti"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
