@@ -31,6 +31,15 @@ def test_each_stage_decides_on_what_the_one_before_kept(spark, write_tables):
     assert encoding.decode(kept["tokens"][1].ids) == STORY
 
 
+def test_one_row_of_each_group_stays_whatever_its_id(spark):
+    rows = [(4, STORY), (4, STORY), (9, STORY + " today"), (None, STORY), (None, "no id"), (None, "no id"), (5, "alone"), (5, "another text")]
+    docs = spark.createDataFrame([(*r, 1) for r in rows], "doc_id long, text string, place int").repartition(3)
+    kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted(((r.doc_id, r.text) for r in kept.collect()), key=str) == sorted(
+        [(4, STORY), (None, "no id"), (5, "alone"), (5, "another text")], key=str)
+
+
 def test_empty_tables(spark, write_tables):
     tables = write_tables(documents=([], DOCUMENT), benchmark=([], "item_id long, text string"))
     assert corpus_pipeline.run(spark, tables).count() == 0
