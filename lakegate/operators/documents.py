@@ -144,9 +144,9 @@ def value_at(doc: Column, key: str, section: str | None) -> Column:
 def value_changes(docs: DataFrame, key: str, section: str = INGEST) -> DataFrame:
     """Accepted versions whose ``key`` value differs from the previous
     accepted version of the same path (ordered by written_at, doc_id)."""
-    accepted = accepted_documents(docs.select("doc_id", "path", "written_at", "body")).select(
+    accepted = materialize(accepted_documents(docs.select("doc_id", "path", "written_at", "body")).select(
         "path", "doc_id", "written_at", value_at(F.col("doc"), key, section).alias("value")
-    )
+    ))
     ordered = accepted.withColumn("_bucket", time_bucket(F.col("written_at"), 60)).withColumn(
         "_order", F.struct("written_at", "doc_id")
     ).withColumn("_payload", F.struct("written_at", "doc_id", "value"))

@@ -67,7 +67,7 @@ def with_hour_folder(latest: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataF
 
 
 def hour_folder_names(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame:
-    """One row per hour folder and direct entry name, with the entry's kind.
+    """One row per hour folder and direct entry name, with the entry's kind and latest size.
 
     The kind is the first that fits: ``dir`` (something lies below it, or a
     listing row calls it a directory), ``marker`` (``_SUCCESS``), ``crc``
@@ -80,6 +80,7 @@ def hour_folder_names(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> Dat
         F.max("deeper").alias("has_children"),
         F.max(direct & F.col("ever_dir")).alias("listed_dir"),
         F.max(direct & (F.col("size_bytes") == 0)).alias("zero_size"),
+        F.max(F.when(direct, F.col("size_bytes"))).alias("size_bytes"),
     )
     name = F.col("name")
     kind = (
@@ -91,7 +92,7 @@ def hour_folder_names(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> Dat
         .when(F.coalesce(F.col("zero_size"), F.lit(False)), F.lit("zero"))
         .otherwise(F.lit("data"))
     )
-    return names.select("folder", "feed", "dt", "hh", "name", kind.alias("kind"))
+    return names.select("folder", "feed", "dt", "hh", "name", kind.alias("kind"), "size_bytes")
 
 
 def folder_entry_kinds(entries: DataFrame, default_fs: str = P.DEFAULT_FS) -> DataFrame:

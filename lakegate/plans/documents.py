@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakegate.functions import documents as D
 from lakegate.operators import documents as docs_ops
 from lakegate.operators.conflicts import target_conflicts
-from lakegate.session import run_dir
+from lakegate.session import materialize, run_dir
 from lakegate.sources.files import read_documents
 from lakegate.sources.tables import read_table, spread, stream_path
 from lakegate.streaming import documents as docs_stream
@@ -106,7 +106,7 @@ def intake_documents(docs: DataFrame, accepted_dir: str, quarantine_dir: str) ->
     """Write accepted documents to ``accepted_dir`` and rejected ones, with
     their status, to ``quarantine_dir``.  A document already written to
     either table is not written again, so reruns add nothing."""
-    intake = docs_ops.document_intake(docs).select("doc_id", "path", "written_at", "body", "status")
+    intake = materialize(docs_ops.document_intake(docs).select("doc_id", "path", "written_at", "body", "status"))
     append_new_rows(intake.where(F.col("status") == "ok"), accepted_dir, ["doc_id"])
     append_new_rows(intake.where(F.col("status") != "ok"), quarantine_dir, ["doc_id"])
 
@@ -145,7 +145,7 @@ def param_type_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def param_case_collisions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ingest keys spelled in more than one letter case across documents."""
-    members = _ingest_members(spark, tables_dir).select("doc_id", "key_name", F.lower("key_name").alias("lower_name"))
+    members = materialize(_ingest_members(spark, tables_dir).select("doc_id", "key_name", F.lower("key_name").alias("lower_name")))
     spellings = members.groupBy("lower_name", "key_name").agg(F.lit(1).alias("_one"))
     collide = (
         spellings.groupBy("lower_name")

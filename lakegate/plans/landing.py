@@ -175,28 +175,33 @@ def landing_table_compaction(spark: SparkSession, tables_dir: str, out_dir: str
     return rows.join(before, columns).join(after, columns)
 
 
-def _stream_load(spark: SparkSession, tables_dir: str, out_dir: str, runs: int) -> DataFrame:
+#: Input files in each micro-batch of the load that is stopped part-way.
+FILES_BEFORE_STOP = 100
+
+
+def _stream_load(spark: SparkSession, tables_dir: str, out_dir: str, stopped: bool = False) -> DataFrame:
     source = stream_path(tables_dir, "landing_lines")
     schema = read_table(spark, tables_dir, "landing_lines").schema
-    for _ in range(runs):
-        landing_stream.run_landing_load(
-            spark, source, schema, f"{out_dir}/target", f"{out_dir}/quarantine", f"{out_dir}/checkpoint"
-        )
-    return loads.read_typed(spark, f"{out_dir}/target")
+    folders = [f"{out_dir}/{name}" for name in ("target", "quarantine", "checkpoint")]
+    if stopped:
+        lines = landing_stream.read_lines_stream(spark, source, schema, FILES_BEFORE_STOP)
+        landing_stream.stop_under_way(landing_stream.start_landing_load(lines, *folders))
+    landing_stream.run_landing_load(spark, source, schema, *folders)
+    return loads.read_typed(spark, folders[0])
 
 
 def landing_stream_load(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Load the landed lines as a stream into the partitioned typed table
     and the quarantine.  Called again with the same ``out_dir`` after a stop,
     it resumes from the checkpoint there."""
-    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_stream_load"), runs=1)
+    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_stream_load"))
 
 
 def landing_load_restart(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
-    """The restartable load: run it, then start it again from its
-    checkpoint; the second run finds every input committed and adds nothing.
-    ``out_dir`` may hold a load that was stopped part-way."""
-    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_load_restart"), runs=2)
+    """The restartable load, stopped part-way and started again: the second run
+    goes on after the last committed input, and files of the batch that was cut
+    short never become visible.  ``out_dir`` may hold an earlier stopped load."""
+    return _stream_load(spark, tables_dir, out_dir or run_dir(spark, "landing_load_restart"), stopped=True)
 
 
 # Lines split into trimmed fields with their skip flag, in DuckDB SQL over

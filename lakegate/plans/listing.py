@@ -211,29 +211,19 @@ def feed_size_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 10
     ``percentile_approx`` keeps a bounded sketch per feed and merges sketches
     across partitions; its rank error is at most ``1/accuracy`` of the count.
     """
-    data = _data_files(spark, tables_dir).where(F.col("size_bytes").isNotNull())
+    names = L.hour_folder_names(_entries(spark, tables_dir))
+    data = names.where((F.col("kind") == "data") & F.col("size_bytes").isNotNull())
     q = F.percentile_approx("size_bytes", [0.5, 0.95], accuracy)
     return data.groupBy("feed").agg(F.count(F.lit(1)).alias("n_files"), q.alias("q")).select(
         "feed", "n_files", F.col("q")[0].cast("long").alias("p50"), F.col("q")[1].cast("long").alias("p95")
     )
 
 
-def _data_files(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Direct entries of kind ``data`` of the hour folders, with their latest size."""
-    entries = _entries(spark, tables_dir)
-    names = L.hour_folder_names(entries).where(F.col("kind") == "data")
-    latest = L.with_hour_folder(L.latest_state(entries)).where(~F.col("deeper"))
-    return names.join(latest.select("folder", "name", "path", "size_bytes"), ["folder", "name"], "left").select(
-        "feed", "dt", "hh", "folder", "name", "path", "size_bytes"
-    )
-
-
-def approx_feed_file_counts(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """Approximate number of distinct data files per feed and day (a
-    HyperLogLog++ sketch per group; repeated rows never raise it)."""
+def approx_feed_file_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of distinct data files per feed and day.  The listing is reduced to
+    one row per file first, so an exact count costs less than a sketch would."""
     names = L.hour_folder_names(_entries(spark, tables_dir)).where(F.col("kind") == "data")
-    path = F.concat_ws("/", "folder", "name")
-    return names.groupBy("feed", "dt").agg(F.approx_count_distinct(path, rsd).cast("double").alias("approx_files"))
+    return names.groupBy("feed", "dt").agg(F.count(F.lit(1)).cast("double").alias("approx_files"))
 
 
 def listing_stream_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:

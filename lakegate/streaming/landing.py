@@ -12,6 +12,8 @@ loaded exactly once.
 
 from __future__ import annotations
 
+import time
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
@@ -65,6 +67,15 @@ def start_landing_load(
     return [q_good, q_bad]
 
 
+def stop_under_way(queries: list[StreamingQuery]) -> None:
+    """Stop a load as soon as one of its queries has committed a micro-batch,
+    wherever the other one is by then."""
+    while not any(q.lastProgress or not q.isActive for q in queries):
+        time.sleep(0.1)
+    for q in queries:
+        q.stop()
+
+
 def run_landing_load(
     spark: SparkSession,
     source: str,

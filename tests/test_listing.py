@@ -109,8 +109,10 @@ def test_quantiles_and_approx_counts_within_bounds(spark, sf001):
     for key, n in exact.items():
         assert abs(approx[key] - n) <= 0.05 * n
     sizes = {}
-    for r in plans._data_files(spark, sf001).where("size_bytes IS NOT NULL").collect():
-        sizes.setdefault(r.feed, []).append(r.size_bytes)
+    latest = {r.path: r.size_bytes for r in plans.listing_latest_state(spark, sf001).collect()}
+    files = [(r.feed, latest[f"{r.folder}/{r.name}"]) for r in names.collect()]
+    for feed, size in (f for f in files if f[1] is not None):
+        sizes.setdefault(feed, []).append(size)
     for r in plans.feed_size_quantiles(spark, sf001).collect():
         values = sorted(sizes[r.feed])
         n = len(values)

@@ -125,3 +125,9 @@ def test_files_that_arrive_late_keep_the_rest_of_their_hour(spark, scratch_dir):
     loads.write_typed_load(rows(file("a", "1"), [line("k4")]), target, quarantine)
     assert sorted(r.record_key for r in loads.read_typed(spark, target).collect()) == ["k2", "k3", "k4"]
     assert [r.line for r in spark.read.parquet(quarantine).collect()] == ["worse"]
+
+
+def test_restart_job_stops_a_load_and_completes_it(spark, sf001, scratch_dir):
+    table = plans.landing_load_restart(spark, sf001, out_dir=scratch_dir)
+    assert _rows(table) == _expected(spark, sf001)
+    assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == plans.landing_bad_lines(spark, sf001).count()
