@@ -204,3 +204,16 @@ def test_lookups_stay_in_the_jvm_without_shuffle(spark, sf001):
         plan = _physical_plan(df)
         assert "EvalPython" not in plan and "ArrowEvalPython" not in plan
         assert "Exchange hashpartitioning" not in plan and "Exchange rangepartitioning" not in plan
+
+
+def test_case_collisions_match_plain_python(spark, sf001, odd_dir):
+    for folder in (sf001, odd_dir):
+        spellings, ids = {}, {}
+        for r in spark.read.parquet(f"{folder}/param_docs.parquet").select("doc_id", "body").collect():
+            section = (brute.parse_strict(r.body) or {}).get("ingest")
+            for name in section if isinstance(section, dict) else ():
+                spellings.setdefault(name.lower(), set()).add(name)
+                ids.setdefault(name.lower(), set()).add(r.doc_id)
+        want = {name: (sorted(found), len(ids[name])) for name, found in spellings.items() if len(found) > 1}
+        got = {r.lower_name: (r.spellings, r.n_docs) for r in plans.param_case_collisions(spark, folder).collect()}
+        assert got == want and want
