@@ -29,6 +29,17 @@ def child_names(spark: SparkSession, path: str) -> list[str]:
     return [status.getPath().getName() for status in fs.listStatus(hpath)]
 
 
+def empty_files(spark: SparkSession, pattern: str) -> list[str]:
+    """Files without content that match a path or glob pattern or lie directly
+    in a folder that does."""
+    fs, hpath = _fs_and_path(spark, pattern)
+    found = []
+    for match in fs.globStatus(hpath) or []:
+        files = fs.listStatus(match.getPath()) if match.isDirectory() else [match]
+        found += [file.getPath().toString() for file in files if file.getLen() == 0 and file.isFile()]
+    return found
+
+
 def write_text(spark: SparkSession, path: str, text: str) -> None:
     """Write a small text file, replacing it if present."""
     fs, hpath = _fs_and_path(spark, path)

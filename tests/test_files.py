@@ -1,6 +1,8 @@
 import os
+import time
 
 from lakegate.plans import documents
+from lakegate.sources.files import read_documents
 
 
 def test_lookups_on_document_files(spark, scratch_dir):
@@ -23,3 +25,16 @@ def test_lookups_on_document_files(spark, scratch_dir):
         "broken.conf": (len(files["broken.conf"]), True, None, None),
         "empty.conf": (0, True, None, None),
     }
+
+
+def test_many_small_files_are_listed_quickly(spark, scratch_dir):
+    for number in range(3000):
+        with open(os.path.join(scratch_dir, f"{number}.conf"), "w") as out:
+            out.write("{}" * (number % 10))
+    for name in ("_SUCCESS", ".hidden", "late.conf._COPYING_"):
+        open(os.path.join(scratch_dir, name), "w").close()
+    began = time.monotonic()
+    files = read_documents(spark, "file://" + scratch_dir)
+    assert files.selectExpr("count(*)", "count_if(n_bytes = 0)", "sum(n_bytes)").first()[:] == (3000, 300, 27000)
+    assert read_documents(spark, f"file://{scratch_dir}/1*.conf").count() == 1111
+    assert time.monotonic() - began < 60
