@@ -2,21 +2,6 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from lakegate.sources.writers import store
 
-from lakegate.session import run_dir
-
-
-#: Rows are buffered up to this size before they are written.
-_ROW_GROUP_BYTES = 32 << 20
-
-
-def store(rows: DataFrame, name: str) -> DataFrame:
-    """Write rows below the shared checkpoint folder and read them back.
-
-    Later steps start from the written files, so a lost executor costs no
-    recomputation of what came before, and joins know the table's real size.
-    """
-    path = run_dir(rows.sparkSession, name)
-    rows.write.option("parquet.block.size", _ROW_GROUP_BYTES).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+__all__ = ["store"]

@@ -131,3 +131,23 @@ def test_restart_job_stops_a_load_and_completes_it(spark, sf001, scratch_dir):
     table = plans.landing_load_restart(spark, sf001, out_dir=scratch_dir)
     assert _rows(table) == _expected(spark, sf001)
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == plans.landing_bad_lines(spark, sf001).count()
+
+
+def test_loads_read_their_lines_once(spark, sf001, scratch_dir):
+    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
+    n_lines = lines.count()
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    counted = lines.mapInArrow(count, lines.schema)
+    target, quarantine = f"{scratch_dir}/target", f"{scratch_dir}/quarantine"
+    for times in (1, 2):
+        loads.write_typed_load(counted, target, quarantine)
+        assert read.value == times * n_lines
+    loads.reload_partitions(counted, target, F.col("hh") == 9)
+    assert read.value == 3 * n_lines
+    assert _rows(loads.read_typed(spark, target)) == _expected(spark, sf001)
