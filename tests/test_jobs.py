@@ -1,5 +1,6 @@
 import datetime as dt
 import json
+import os
 
 import duckdb
 import pytest
@@ -105,6 +106,25 @@ def test_ingest_job_loads_each_folder_once_and_reports(spark, lake):
     assert [r.file_path[len(ROOT) + 1] for r in spark.read.parquet(f"{out}/tables").collect()] == ["b"]
 
 
+def test_folders_of_one_hour_share_its_files(spark, lake):
+    out = f"{lake}/folders"
+    at = dt.datetime(2026, 3, 1, 9, 30, tzinfo=dt.timezone.utc)
+    docs = [(i, feed, at, json.dumps({"ingest": {"LANDING_FOLDER": f"{ROOT}/{feed}"}})) for i, feed in enumerate("ab")]
+    _write(spark, lake, "param_docs", docs, "doc_id long, path string, written_at timestamp, body string")
+    for _ in range(2):
+        rows = runs.run_folder_load(spark, lake, out_dir=out).select("file_path", "line_no").collect()
+        assert sorted((r.file_path[len(ROOT) + 1], r.line_no) for r in rows) == [("a", 1), ("a", 2), ("b", 1), ("b", 2)]
+        hour = os.listdir(f"{out}/target/dt=2026-03-01/hh=9")
+        assert all(name.endswith((".parquet", ".crc")) for name in hour)
+
+    # Only folder a is asked for by now; b's rows of the same hour stay.
+    _write(spark, lake, "run_requests", [(1, "a", 2, ["a", "ingest"], at)],
+           "request_id long, run_key string, attempt int, args array<string>, requested_at timestamp")
+    _write(spark, lake, "landing_lines", [(f"{ROOT}/a/dt=2026-03-01/hh=09/1.csv", 7, "k;s;1;2.5;2026-03-01T09:00:00")], LINES)
+    rows = runs.run_folder_load(spark, lake, out_dir=out).collect()
+    assert sorted((r.file_path[len(ROOT) + 1], r.line_no) for r in rows) == [("a", 7), ("b", 1), ("b", 2)]
+
+
 def test_backlog_lists_ready_folders_that_no_request_loaded(spark, lake):
     got = [tuple(r) for r in runs.landing_backlog(spark, lake).collect()]
     assert got == [(f"{ROOT}/c/dt=2026-03-01/hh=09", "c", dt.datetime(2026, 3, 1, 9), 2, 2)]
