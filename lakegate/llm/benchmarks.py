@@ -35,6 +35,8 @@ _BLOCKS, _BLOCK_BITS = 4, 16
 #: Items that one pass over the documents looks for; more items take more passes.
 ITEMS_PER_PASS = 20_000
 _SLICE = 1 << 14
+#: Texts whose words a worker holds at a time.
+_TEXTS = 500
 _REMEMBERED = 300_000
 _PUNCTUATION = ".,;:!?\"'()[]{}*|-_"
 LEAK_TYPE = "array<struct<item_id:bigint,similarity:double,start:bigint>>"
@@ -222,7 +224,7 @@ def _leaks_of(items: DataFrame, text: Column) -> Column:
     known = items.sparkSession.sparkContext.broadcast(build_items([tuple(row) for row in items.collect()]))
 
     def search(texts: pa.Array) -> pa.Array:
-        leaks = find_leaks(texts.to_pylist(), known.value)
+        leaks = [row for at in range(0, len(texts), _TEXTS) for row in find_leaks(texts.slice(at, _TEXTS).to_pylist(), known.value)]
         return pa.array([[dict(zip(("item_id", "similarity", "start"), leak)) for leak in row] for row in leaks],
                         pa.list_(pa.struct([("item_id", pa.int64()), ("similarity", pa.float64()), ("start", pa.int64())])))
 
