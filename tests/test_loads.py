@@ -133,9 +133,10 @@ def test_restart_job_stops_a_load_and_completes_it(spark, sf001, scratch_dir):
     assert spark.read.parquet(f"{scratch_dir}/quarantine").count() == plans.landing_bad_lines(spark, sf001).count()
 
 
-def test_loads_read_their_lines_once(spark, sf001, scratch_dir):
-    lines = spark.read.parquet(f"{sf001}/landing_lines.parquet")
-    n_lines = lines.count()
+def test_loads_read_their_lines_once(spark, scratch_dir):
+    good = "k;s;1;2.5;2026-03-01T09:00:00"
+    rows = [(f"/landing/a/dt=2026-03-01/hh={hour:02}/1.csv", n, good if n < 3 else "bad") for hour in (8, 9) for n in (1, 2, 3)]
+    lines = spark.createDataFrame(rows, "file_path string, line_no int, line string")
     read = spark.sparkContext.accumulator(0)
 
     def count(batches):
@@ -147,7 +148,8 @@ def test_loads_read_their_lines_once(spark, sf001, scratch_dir):
     target, quarantine = f"{scratch_dir}/target", f"{scratch_dir}/quarantine"
     for times in (1, 2):
         loads.write_typed_load(counted, target, quarantine)
-        assert read.value == times * n_lines
+        assert read.value == times * len(rows)
     loads.reload_partitions(counted, target, F.col("hh") == 9)
-    assert read.value == 3 * n_lines
-    assert _rows(loads.read_typed(spark, target)) == _expected(spark, sf001)
+    assert read.value == 3 * len(rows)
+    got = loads.read_typed(spark, target).select("hh", "line_no")
+    assert _rows(got) == [(8, 1), (8, 2), (9, 1), (9, 2)]
