@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 from lakegate.llm.benchmarks import mark_leaks
 from lakegate.llm.language import UNKNOWN, fit as fit_languages, identify
 from lakegate.llm.secrets import BASE_KINDS, fit as fit_random_strings, redact
-from lakegate.llm.similar import link_documents
+from lakegate.llm.similar import broadcast_if_few, link_documents
 from lakegate.llm.storing import store
 from lakegate.llm.tokens import default_rank_path, encode_documents
 from lakegate.sources.tables import read_table
@@ -47,8 +47,8 @@ def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, tables_dir: str
     place = F.struct(F.col("row.doc_id").isNull().alias("no_id"), F.col("row.doc_id").alias("id"), "doc_id")
     groups = store(link_documents(rows).join(rows.select("doc_id", place.alias("place")), "doc_id"), "row_groups")
     first = groups.groupBy("component_id").agg(F.min("place").alias("first"), F.count("*").alias("n")).where("n > 1")
-    copies = groups.join(first, "component_id").where("place <> first").select("doc_id")
-    return _rows_like(rows.join(copies, "doc_id", "left_anti"), docs)
+    copies = store(groups.join(first, "component_id").where("place <> first").select("doc_id"), "copies")
+    return _rows_like(rows.join(broadcast_if_few(copies), "doc_id", "left_anti"), docs)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

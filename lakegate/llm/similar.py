@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from lakegate.llm.caching import remembered
 from lakegate.llm.components import connected_components
-from lakegate.llm.storing import store
+from lakegate.llm.storing import store, stored
 from lakegate.sources.tables import read_table
 
 #: Cells that count how often words occur; a word's hash picks its cell.
@@ -158,16 +158,21 @@ def _can_match(x: str, y: str, percent: int) -> Column:
     return differ <= nx + ny - 2 * _least_shared(nx, ny, percent)
 
 
+def broadcast_if_few(ids: DataFrame) -> DataFrame:
+    """The ids, to be joined with texts without shuffling those unless there are
+    more ids than a worker should hold."""
+    return F.broadcast(ids) if ids.count() <= _BROADCAST_IDS else ids
+
+
 def _verify(pairs: DataFrame, documents: DataFrame, size: int, percent: int) -> DataFrame:
     """Those of the distinct pairs (a, b) that link, each compared once."""
-    nodes = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    if nodes.count() <= _BROADCAST_IDS:
-        nodes = F.broadcast(nodes)
-    sets = store(documents.join(nodes, "doc_id", "left_semi").mapInArrow(partial(_full_sets, size), "node long, shingles array<long>"), "sets")
-    both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a").join(
-        sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
-    shared = F.size(F.array_intersect("set_a", "set_b"))
-    return both.where(shared >= _least_shared(F.size("set_a"), F.size("set_b"), percent)).select("a", "b")
+    nodes = broadcast_if_few(pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct())
+    sets = documents.join(nodes, "doc_id", "left_semi").mapInArrow(partial(_full_sets, size), "node long, shingles array<long>")
+    with stored(sets, "sets") as sets:
+        both = pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("set_a")), "a").join(
+            sets.select(F.col("node").alias("b"), F.col("shingles").alias("set_b")), "b")
+        shared = F.size(F.array_intersect("set_a", "set_b"))
+        return store(both.where(shared >= _least_shared(F.size("set_a"), F.size("set_b"), percent)).select("a", "b"), "links")
 
 
 def _still_apart(listed: DataFrame, groups: DataFrame, sketches: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -224,7 +229,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     near = near.join(sketches.drop("prefix").alias("x"), F.col("a") == F.col("x.node")).join(
         sketches.drop("prefix").alias("y"), F.col("b") == F.col("y.node"))
     near = store(near.where(_can_match("x", "y", percent)).select("a", "b"), "near")
-    links = store(_verify(near, documents, size, percent), "links")
+    links = _verify(near, documents, size, percent)
     groups = store(connected_components(links), "groups")
 
     # Entries apart from the first one's group: compare each with one of them, as
@@ -234,7 +239,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
         apart, grouped = _still_apart(listed, groups, sketches)
         second = apart.groupBy("shingle").agg(F.min(F.struct("at", "n", "node", "part", "sketch")).alias("y"))
         some = _untried(apart.alias("x").join(second, "shingle"), tried, percent)
-        more = store(_verify(some, documents, size, percent), "more")
+        more = _verify(some, documents, size, percent)
         joined, tried = not more.isEmpty(), tried.union(some)
         if joined:
             links = links.union(more)
@@ -243,7 +248,7 @@ def link_documents(documents: DataFrame, size: int = 5, percent: int = 80) -> Da
     # common one shortly before, it has come up there.
     every = apart.alias("x").join(grouped.alias("y"), "shingle").where(~F.arrays_overlap("x.before", "y.before"))
     rest = _untried(every, tried, percent)
-    more = store(_verify(rest, documents, size, percent), "more")
+    more = _verify(rest, documents, size, percent)
     if not more.isEmpty():
         groups = connected_components(links.union(more))
 

@@ -2,6 +2,6 @@
 
 from __future__ import annotations
 
-from lakegate.sources.writers import store
+from lakegate.sources.writers import store, stored
 
-__all__ = ["store"]
+__all__ = ["store", "stored"]

@@ -1,3 +1,7 @@
+import itertools
+import os
+import tempfile
+
 import tiktoken
 
 import corpus_pipeline
@@ -40,6 +44,21 @@ def test_one_row_of_each_group_stays_whatever_its_id(spark):
         [(4, STORY), (None, "no id"), (5, "alone"), (5, "another text")], key=str)
 
 
+def test_dropping_copies_moves_no_texts_and_leaves_no_full_sets(spark, monkeypatch):
+    monkeypatch.setattr("lakegate.sources.writers.run_dir", lambda _, name: f"{scratch}/{name}-{next(numbers)}")
+    scratch, numbers = tempfile.mkdtemp(prefix="lakegate-test-"), itertools.count()
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as if the ids were too large to be broadcast unasked
+    try:
+        docs = spark.createDataFrame([(1, STORY), (2, STORY + " today"), (3, "alone")], "doc_id long, text string")
+        kept = corpus_pipeline.keep_one_of_each_group(spark, docs, "")
+        assert sorted(r.doc_id for r in kept.collect()) == [1, 3]
+        assert "hashpartitioning" not in kept._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    left = {name.split("-")[0] for name in os.listdir(scratch)}
+    assert "rows" in left and "sets" not in left
+
+
 def test_empty_tables(spark, write_tables):
     tables = write_tables(documents=([], DOCUMENT), benchmark=([], "item_id long, text string"))
     assert corpus_pipeline.run(spark, tables).count() == 0
