@@ -153,3 +153,22 @@ def test_loads_read_their_lines_once(spark, scratch_dir):
     assert read.value == 3 * len(rows)
     got = loads.read_typed(spark, target).select("hh", "line_no")
     assert _rows(got) == [(8, 1), (8, 2), (9, 1), (9, 2)]
+
+
+def test_each_table_of_a_shared_hour_gets_few_files(spark, scratch_dir):
+    # Records made up for the test: forty files of one hour, each loaded into ten tables.
+    files = spark.range(40).select(F.format_string("/landing/a/dt=2026-03-01/hh=09/%02d.csv", "id").alias("file_path"))
+    tables = spark.range(10).select(F.concat(F.lit("t"), "id").alias("target_table"))
+    hour = [F.lit(1).alias("line_no"), F.lit("2026-03-01").alias("dt"), F.lit(9).alias("hh")]
+    rows = files.crossJoin(tables).select("*", *hour)
+    loaded = tables.withColumn("folder", F.lit("/landing/a/dt=2026-03-01/hh=09"))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        for _ in range(2):
+            loads.replace_folders(rows, loaded, f"{scratch_dir}/tables", ["target_table", "dt", "hh"])
+            written = spark.read.parquet(f"{scratch_dir}/tables")
+            assert written.count() == 400
+            # One file a table, and one more wherever a task ends within a table.
+            assert len(written.inputFiles()) < 10 + int(spark.conf.get("spark.sql.shuffle.partitions"))
+    finally:
+        spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "true")
