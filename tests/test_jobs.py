@@ -7,6 +7,7 @@ import pytest
 
 from lakegate.functions.paths import DEFAULT_FS
 from lakegate.plans import landing, runs
+from lakegate.sources.tables import read_table
 
 ROOT = f"{DEFAULT_FS}/data/landing"
 
@@ -106,6 +107,31 @@ def test_ingest_job_loads_each_folder_once_and_reports(spark, lake):
     assert [r.file_path[len(ROOT) + 1] for r in spark.read.parquet(f"{out}/tables").collect()] == ["b"]
 
 
+def test_backfill_reads_the_lines_once(spark, lake, monkeypatch):
+    at = dt.datetime(2026, 3, 1, 9, 30, tzinfo=dt.timezone.utc)
+    docs = [(i, f, at, json.dumps({"ingest": {"LANDING_FOLDER": f"{ROOT}/{f}", "TARGET_TABLE": "t"}})) for i, f in enumerate("abc")]
+    _write(spark, lake, "param_docs", docs, "doc_id long, path string, written_at timestamp, body string")
+    read = spark.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            read.add(batch.num_rows)
+            yield batch
+
+    def counted(session, tables_dir, name):
+        table = read_table(session, tables_dir, name)
+        return table.mapInArrow(count, table.schema) if name == "landing_lines" else table
+
+    monkeypatch.setattr(runs, "read_table", counted)
+    n_lines = read_table(spark, lake, "landing_lines").count()
+    for times in (1, 2):
+        got = runs.landing_backfill_run(spark, lake, out_dir=f"{lake}/out").collect()
+        assert [tuple(r) for r in got] == [(f"{ROOT}/c/dt=2026-03-01/hh=09", 2, "t", 2)]
+        assert read.value == times * n_lines
+        rows = spark.read.parquet(f"{lake}/out/tables").select("target_table", "file_path", "line_no").collect()
+        assert sorted((r.target_table, r.file_path[len(ROOT) + 1], r.line_no) for r in rows) == [("t", f, n) for f in "abc" for n in (1, 2)]
+
+
 def test_folders_of_one_hour_share_its_files(spark, lake):
     out = f"{lake}/folders"
     at = dt.datetime(2026, 3, 1, 9, 30, tzinfo=dt.timezone.utc)
